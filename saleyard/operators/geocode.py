@@ -121,7 +121,7 @@ def fuzzy_candidates(misses: DataFrame, gazetteer: DataFrame, threshold: float =
         raise ValueError("fuzzy matching supports thresholds of 90 or more")
     names = checked_broadcast(candidate_names(gazetteer, state))
     pairs = misses.select("locality", "postcode").join(names, "postcode")
-    scored = score_pairs(pairs, "locality", "place_name")
+    scored = score_pairs(pairs, "locality", "place_name", min_score=threshold)
     return scored.where(F.col("score") >= threshold).select("locality", "postcode", "place_name", "score")
 
 

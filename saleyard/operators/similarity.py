@@ -64,8 +64,23 @@ def _words(c: str) -> Column:
     return F.filter(F.split(F.col(c), r"(?U)\s+", -1), lambda w: w != "")
 
 
-def score_pairs(df: DataFrame, a: str, b: str, out: str = "score") -> DataFrame:
-    """Add the similarity score of columns ``a`` and ``b`` as ``out`` (double)."""
+def _ratio_bound(x: str, y: str) -> Column:
+    """Upper bound of ratio(x, y) from the Levenshtein distance, which never exceeds the insert/delete one."""
+    total = F.length(x) + F.length(y)
+    return F.when(total == 0, F.lit(0.0)).otherwise(
+        F.lit(100.0) * (F.lit(1.0) - F.levenshtein(F.col(x), F.col(y)) / total))
+
+
+def score_pairs(df: DataFrame, a: str, b: str, out: str = "score", min_score: float | None = None) -> DataFrame:
+    """Add the similarity score of columns ``a`` and ``b`` as ``out`` (double).
+
+    With ``min_score``, every score of at least ``min_score`` is exact and
+    lower scores may be reported lower still: a part of the score is only
+    computed exactly (by LCS) where its cheap upper bound, from Spark's
+    native ``levenshtein``, can still reach ``min_score``.  Pairs whose
+    lengths differ by a factor of 1.5 or more need no LCS at all once
+    ``min_score`` is above 80, since their ratio cannot exceed 80.
+    """
     t = (df
          .withColumn("_wa", F.array_distinct(_words(a)))
          .withColumn("_wb", F.array_distinct(_words(b)))
@@ -79,20 +94,28 @@ def score_pairs(df: DataFrame, a: str, b: str, out: str = "score") -> DataFrame:
          .withColumn("_tib", F.array_join(F.concat("_i", "_xb"), " "))
          .withColumn("_la", F.length(a))
          .withColumn("_lb", F.length(b)))
+
+    def part(x: str, y: str, weight: float = 1.0) -> Column:
+        exact = F.expr(ratio_sql(f"`{x}`", f"`{y}`"))
+        if min_score is None:
+            return exact
+        return F.when(F.lit(weight) * _ratio_bound(x, y) >= F.lit(min_score), exact).otherwise(F.lit(0.0))
+
     r = F.greatest("_la", "_lb") / F.least("_la", "_lb")
-    ratio = F.expr(ratio_sql(f"`{a}`", f"`{b}`"))
-    token_sort = F.expr(ratio_sql("_sa", "_sb"))
+    ratio = part(a, b)
+    token_sort = part("_sa", "_sb", 0.95)
     token_set = (F.when((F.size("_i") > 0) & ((F.size("_xa") == 0) | (F.size("_xb") == 0)), F.lit(100.0))
-                 .otherwise(F.greatest(F.expr(ratio_sql("_ti", "_tia")),
-                                       F.expr(ratio_sql("_ti", "_tib")),
-                                       F.expr(ratio_sql("_tia", "_tib")))))
+                 .otherwise(F.greatest(part("_ti", "_tia", 0.95), part("_ti", "_tib", 0.95),
+                                       part("_tia", "_tib", 0.95))))
     longer = F.when(F.col("_la") >= F.col("_lb"), F.col(a)).otherwise(F.col(b))
     shorter = F.when(F.col("_la") >= F.col("_lb"), F.col(b)).otherwise(F.col(a))
     substring = F.when(F.instr(longer, shorter) > 0, F.lit(90.0)).otherwise(F.lit(0.0))
+    skip_ratio = min_score is not None and min_score > 80
+    mid_ratio = F.lit(0.0) if skip_ratio else part(a, b)
     score = (F.when(F.col(a).isNull() | F.col(b).isNull(), F.lit(None).cast("double"))
              .when((F.col("_la") == 0) | (F.col("_lb") == 0), F.lit(0.0))
              .when(r < 1.5, F.greatest(ratio, F.lit(0.95) * token_sort, F.lit(0.95) * token_set))
-             .when(r <= 8, F.greatest(ratio, substring))
-             .otherwise(ratio))
+             .when(r <= 8, F.greatest(mid_ratio, substring))
+             .otherwise(F.lit(0.0) if skip_ratio else part(a, b)))
     return t.withColumn(out, score.cast("double")).drop(
         "_wa", "_wb", "_sa", "_sb", "_i", "_xa", "_xb", "_ti", "_tia", "_tib", "_la", "_lb")
