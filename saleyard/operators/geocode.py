@@ -120,7 +120,13 @@ def fuzzy_candidates(misses: DataFrame, gazetteer: DataFrame, threshold: float =
     if threshold < 90:
         raise ValueError("fuzzy matching supports thresholds of 90 or more")
     names = checked_broadcast(candidate_names(gazetteer, state))
-    pairs = misses.select("locality", "postcode").join(names, "postcode")
+    # Scoring costs CPU per pair while the misses are few bytes, so adaptive
+    # execution would pack them into one task.  Hash-partitioning the misses
+    # keeps every core busy; the broadcast join keeps that partitioning, and
+    # the score filter, which reads candidate names, stays above the join.
+    n = int(misses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (misses.select("locality", "postcode").repartition(n, "locality", "postcode")
+             .join(names, "postcode"))
     scored = score_pairs(pairs, "locality", "place_name", min_score=threshold)
     return scored.where(F.col("score") >= threshold).select("locality", "postcode", "place_name", "score")
 

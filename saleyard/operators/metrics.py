@@ -37,9 +37,17 @@ def sales_metrics(clean: DataFrame, dims: Sequence[str] = DEFAULT_DIMS) -> DataF
         F.count(F.lit(1)).alias("sales"),
         F.avg("purchase_price").alias("mean_price"),
         F.avg("price_per_sqm").alias("mean_ppsqm"))
-    med_price = exact_medians(base, dims, "purchase_price", ROW_KEY, "median_price")
-    med_ppsqm = exact_medians(base, dims, "price_per_sqm", ROW_KEY, "median_ppsqm")
-    out = _null_safe_join(_null_safe_join(counts, med_price, dims), med_ppsqm, dims)
+    # Both medians come from one ranking: each sale contributes a price row
+    # and a unit-price row, told apart by a metric column in the group key.
+    stacked = base.select(*dims, *ROW_KEY, F.explode(F.array(
+        F.struct(F.lit("price").alias("metric"), F.col("purchase_price").alias("v")),
+        F.struct(F.lit("ppsqm").alias("metric"), F.col("price_per_sqm").alias("v")))).alias("m")
+    ).select(*dims, *ROW_KEY, "m.metric", "m.v")
+    medians = (exact_medians(stacked, [*dims, "metric"], "v", ROW_KEY, "median")
+               .groupBy(*dims).agg(
+                   F.max(F.when(F.col("metric") == "price", F.col("median"))).alias("median_price"),
+                   F.max(F.when(F.col("metric") == "ppsqm", F.col("median"))).alias("median_ppsqm")))
+    out = _null_safe_join(counts, medians, dims)
     return out.select(*dims, "sales", "median_price", "mean_price", "median_ppsqm", "mean_ppsqm")
 
 

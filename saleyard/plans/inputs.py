@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from saleyard.operators.parse import parse_sales
-from saleyard.sources.lines import read_table, sale_line_scan
+from saleyard.sources.lines import read_table, sale_line_scan, spread
 from saleyard.sources.lookups import alias_scan, gazetteer_scan
 
 
@@ -27,11 +27,11 @@ class SalesInputs:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self.table("dat_lines")
+        return spread(self.table("dat_lines"))
 
     @cached_property
     def archives(self) -> DataFrame:
-        return self.table("dat_archives")
+        return spread(self.table("dat_archives"))
 
     @cached_property
     def gazetteer(self) -> DataFrame:

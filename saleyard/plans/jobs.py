@@ -321,25 +321,7 @@ def geocode_cascade(spark: SparkSession, folder: str) -> DataFrame:
 def match_rate_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of the clean sales before aliases, after aliases, after fuzzy and after centroids."""
     inp = _inputs(spark, folder)
-    clean = _clean(inp)
-    raw_keys = geo.with_keys(clean).select(*KEY, "locality_key", "postcode_key", "locality", "postcode")
-    before = geo.geocode_exact(raw_keys, inp.gazetteer, "locality_key", "postcode_key").select(
-        *KEY, F.col("latitude").alias("before_lat"), "locality", "postcode")
-    aliased = alias_join(before, inp.aliases)
-    table = geo.key_table(aliased, inp.gazetteer).select(
-        "locality", "postcode", "exact_lat", "fuzzy_lat", "latitude")
-    flags = geo.join_key_table(aliased, table, ["exact_lat", "fuzzy_lat", "latitude"])
-    agg = flags.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count("before_lat").alias("before_aliases"),
-        F.count("exact_lat").alias("after_aliases"),
-        F.count(F.coalesce("exact_lat", "fuzzy_lat")).alias("after_fuzzy"),
-        F.count("latitude").alias("after_centroid"))
-    stages = ["before_aliases", "after_aliases", "after_fuzzy", "after_centroid"]
-    rows = agg.select("total", F.explode(F.array(*[
-        F.struct(F.lit(s).alias("stage"), F.col(s).alias("matched")) for s in stages])).alias("s"))
-    return rows.select("s.stage", "s.matched", "total",
-                       F.when(F.col("total") > 0, F.col("s.matched") / F.col("total")).cast("double").alias("rate"))
+    return geocoded_plan.match_rate_by_stage(_clean(inp), inp.aliases, inp.gazetteer)
 
 
 def coverage_gate(spark: SparkSession, folder: str) -> DataFrame:

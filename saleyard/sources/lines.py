@@ -16,6 +16,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A table stored as one small file with one row group is read by a single
+    task, and so is everything up to its first shuffle.  Then a round-robin
+    repartition to the core count pays for itself.  A scan of a large table
+    already yields many partitions and is returned unchanged, with no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_dat_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the top-level ``*.DAT`` files (any case) in a folder.
 

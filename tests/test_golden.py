@@ -70,6 +70,13 @@ def test_cascade_output(golden):
     assert got == expected
 
 
+def test_match_rate_by_stage(golden):
+    from saleyard.plans.geocoded import match_rate_by_stage
+    rows = match_rate_by_stage(golden["clean"], golden["aliases"], golden["gaz"]).collect()
+    assert {r.stage: (r.matched, r.total) for r in rows} == {
+        "before_aliases": (3, 9), "after_aliases": (4, 9), "after_fuzzy": (5, 9), "after_centroid": (7, 9)}
+
+
 def test_all_matches_repeats_duplicated_places(golden):
     keyed = geo.with_keys(golden["clean"])
     assert geo.geocode_all_matches(keyed, golden["gaz"]).count() == 10
