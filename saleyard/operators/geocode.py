@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from saleyard.functions import locality_key, postcode_key
 from saleyard.operators.joins import checked_broadcast
 from saleyard.operators.similarity import score_pairs
-from saleyard.session import checkpoint_dir
+from saleyard.session import materialize
 from saleyard.sources.lookups import complete_coordinates, state_filter
 
 DEFAULT_STATE = "NSW"
@@ -182,13 +182,13 @@ def key_table(aliased: DataFrame, gazetteer: DataFrame, threshold: float = DEFAU
               state: str = DEFAULT_STATE) -> DataFrame:
     """``resolve_keys`` over the distinct (locality, postcode) of the sales with a non-null postcode.
 
-    The table is checkpointed: it is small next to the sales, its size is
-    checked before it is broadcast, and the scan and distinct over all sales
-    that produce it then run once.
+    The distinct keys and the resolved table are checkpointed: both are small
+    next to the sales, the table's size is checked before it is broadcast,
+    and the distinct over all sales runs once although the tiers read the
+    keys twice.
     """
-    checkpoint_dir(aliased.sparkSession)
-    keys = aliased.where(F.col("postcode").isNotNull()).select("locality", "postcode").distinct()
-    return resolve_keys(keys, gazetteer, threshold, state).checkpoint(eager=True)
+    keys = materialize(aliased.where(F.col("postcode").isNotNull()).select("locality", "postcode").distinct())
+    return materialize(resolve_keys(keys, gazetteer, threshold, state))
 
 
 def join_key_table(sales: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
@@ -203,18 +203,28 @@ def join_key_table(sales: DataFrame, table: DataFrame, columns: list[str]) -> Da
 
 
 def geocode_cascade(aliased: DataFrame, gazetteer: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                    state: str = DEFAULT_STATE) -> DataFrame:
+                    state: str = DEFAULT_STATE, materialize_input: bool = True) -> DataFrame:
     """Aliased sales with latitude, longitude and geocode_method from the exact, fuzzy and centroid tiers.
 
     The locality stays the aliased one, never the fuzzy fix.  Row count equals the input.
+    The sales are read twice, for their distinct keys and for the join back;
+    unless they are a stored table (``materialize_input=False``) they are
+    checkpointed first, so the parse and dedupe behind them run once.
     """
+    if materialize_input:
+        aliased = materialize(aliased)
     table = key_table(aliased, gazetteer, threshold, state)
     return join_key_table(aliased, table, ["latitude", "longitude", "geocode_method"])
 
 
 def geocode_fuzzy(aliased: DataFrame, gazetteer: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                  state: str = DEFAULT_STATE) -> DataFrame:
-    """Coordinates by exact name, else by the best fuzzy name in the postcode; adds matched_place."""
+                  state: str = DEFAULT_STATE, materialize_input: bool = True) -> DataFrame:
+    """Coordinates by exact name, else by the best fuzzy name in the postcode; adds matched_place.
+
+    ``materialize_input`` as in ``geocode_cascade``.
+    """
+    if materialize_input:
+        aliased = materialize(aliased)
     table = key_table(aliased, gazetteer, threshold, state).select(
         "locality", "postcode", "matched_place",
         F.coalesce("exact_lat", "fuzzy_lat").alias("latitude"),

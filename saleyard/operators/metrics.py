@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from saleyard.functions import postcode_key
 from saleyard.operators.ranking import exact_medians
+from saleyard.session import materialize
 
 DEFAULT_DIMS = ("region", "month")
 ROW_KEY = ("source_file", "line_no")
@@ -32,7 +33,9 @@ def sales_metrics(clean: DataFrame, dims: Sequence[str] = DEFAULT_DIMS) -> DataF
     ranking, so no slice is gathered into one task however large it is.
     """
     dims = list(dims)
-    base = clean.select(*dims, "purchase_price", "price_per_sqm", *ROW_KEY)
+    # Counts and medians both read these narrow rows; checkpointing them
+    # keeps the dedupe behind the clean sales from running twice.
+    base = materialize(clean.select(*dims, "purchase_price", "price_per_sqm", *ROW_KEY))
     counts = base.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("sales"),
         F.avg("purchase_price").alias("mean_price"),
