@@ -244,3 +244,31 @@ def centroid_fallback(geocoded: DataFrame, gazetteer: DataFrame, state: str = DE
             .withColumn("latitude", F.when(missing, F.col("_c_lat")).otherwise(F.col("latitude")))
             .withColumn("longitude", F.when(missing, F.col("_c_lon")).otherwise(F.col("longitude")))
             .drop("_c_postcode", "_c_lat", "_c_lon"))
+
+
+def alias_suggestions(aliased: DataFrame, gazetteer: DataFrame, threshold: float = DEFAULT_THRESHOLD,
+                      state: str = DEFAULT_STATE) -> DataFrame:
+    """Keys that neither the exact nor the fuzzy tier names, with their closest same-postcode place.
+
+    One row per distinct non-null (locality, postcode) of the sales that has
+    no exact place and no fuzzy candidate scoring at least ``threshold``,
+    with its sale count, the best-scoring place name of its postcode (ties to
+    the first name in binary order) and that score, which lies below the
+    threshold.  A postcode without candidate names gives a null suggestion.
+    Rows come ordered by sales, most first, then locality and postcode: the
+    order in which adding an alias or a gazetteer entry helps most.
+
+    Scores here are exact at every level (no pruning), since the point is
+    the near misses the fuzzy tier rejects.  The candidates are the
+    postcode's own names, a blocked equi-join as in the fuzzy tier.
+    """
+    misses = materialize(unmatched_keys(aliased, gazetteer, state))
+    matched = fuzzy_candidates(misses, gazetteer, threshold, state).select("locality", "postcode").distinct()
+    rest = misses.join(matched, ["locality", "postcode"], "left_anti")
+    names = checked_broadcast(candidate_names(gazetteer, state))
+    n = int(aliased.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = rest.select("locality", "postcode").repartition(n, "locality", "postcode").join(names, "postcode")
+    best = best_fuzzy_match(score_pairs(pairs, "locality", "place_name"))
+    return (rest.join(best, ["locality", "postcode"], "left")
+            .select("locality", "postcode", "sales", F.col("place_name").alias("suggested_place"), "score")
+            .orderBy(F.desc("sales"), "locality", "postcode"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saleyard.functions import postcode_key
+from saleyard.operators.joins import checked_broadcast
 from saleyard.operators.ranking import exact_medians
 from saleyard.session import materialize
 
@@ -74,3 +75,58 @@ def approx_distinct_properties(parsed: DataFrame, rsd: float = 0.01) -> DataFram
     agg = keyed.groupBy("postcode").agg(F.approx_count_distinct("property_id", rsd).alias("est"),
                                         F.count(F.lit(1)).alias("rows"))
     return agg.select("postcode", F.least("est", "rows").cast("bigint").alias("properties"), "rows")
+
+
+SLICES = ("region", "locality", "year", "month", "is_strata", "nature_of_property")
+
+
+def sales_metrics_by_slice(clean: DataFrame, slices: Sequence[str] = SLICES) -> DataFrame:
+    """The metrics of ``sales_metrics`` for several slicings at once.
+
+    Each sale is stacked once per slicing as a (``slice``, ``value``) row,
+    ``value`` being the dimension's value as text (null stays null and is its
+    own group), and the stacked rows go through one count-and-mean aggregate
+    and one distributed ranking.  So all slicings cost one pass and one
+    shuffle each, not one job per slicing, and the medians stay exact.
+    """
+    pick = F.explode(F.array(*[
+        F.struct(F.lit(s).alias("slice"), F.col(s).cast("string").alias("value")) for s in slices]))
+    stacked = (clean.select(*ROW_KEY, "purchase_price", "price_per_sqm", pick.alias("s"))
+               .select("s.slice", "s.value", "purchase_price", "price_per_sqm", *ROW_KEY))
+    return sales_metrics(stacked, ("slice", "value"))
+
+
+def _change(now: str, before: str) -> Column:
+    """Relative change from ``before`` to ``now``; null without a positive earlier value."""
+    return F.when(F.col(before) > 0, F.col(now) / F.col(before) - F.lit(1.0))
+
+
+def price_trend(monthly: DataFrame, group: str = "region") -> DataFrame:
+    """Month-on-month and year-on-year change of the median price per group.
+
+    ``monthly`` holds one row per (group, ``month``) with ``sales`` and
+    ``median_price`` (the output of ``sales_metrics``).  The earlier value is
+    the same group's row for the previous calendar month and for the same
+    month a year before, found by an equi-join on the shifted month, so a gap
+    in the months gives a null change instead of comparing with whatever row
+    came before.  Rows without a month are left out: they have no place in
+    time.
+    """
+    rows = materialize(monthly.where(F.col("month").isNotNull())
+                       .select(group, "month", "sales", "median_price"))
+
+    def shifted(months: int, name: str) -> DataFrame:
+        start = F.to_date(F.concat(F.col("month"), F.lit("-01")))
+        later = F.date_format(F.add_months(start, months), "yyyy-MM")
+        return checked_broadcast(rows.select(F.col(group).alias(f"_{name}_g"), later.alias(f"_{name}_m"),
+                                             F.col("median_price").alias(name)))
+
+    def attach(left: DataFrame, right: DataFrame, name: str) -> DataFrame:
+        cond = F.col(group).eqNullSafe(F.col(f"_{name}_g")) & (F.col("month") == F.col(f"_{name}_m"))
+        return left.join(right, cond, "left").drop(f"_{name}_g", f"_{name}_m")
+
+    out = attach(attach(rows, shifted(1, "prev_month_median"), "prev_month_median"),
+                 shifted(12, "prev_year_median"), "prev_year_median")
+    return out.select(group, "month", "sales", "median_price",
+                      "prev_month_median", _change("median_price", "prev_month_median").alias("mom_change"),
+                      "prev_year_median", _change("median_price", "prev_year_median").alias("yoy_change"))

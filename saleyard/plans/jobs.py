@@ -281,6 +281,12 @@ def best_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
     return geo.best_fuzzy_match(geo.fuzzy_candidates(misses, inp.gazetteer))
 
 
+def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Localities no name tier can place, with their closest same-postcode name, most sales first."""
+    inp = _inputs(spark, folder)
+    return geo.alias_suggestions(_aliased(inp), inp.gazetteer)
+
+
 def geocode_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     return geo.geocode_fuzzy(_aliased(inp), inp.gazetteer).select(
@@ -369,6 +375,17 @@ def sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.sales_metrics(_clean(_inputs(spark, folder)))
 
 
+def sales_metrics_by_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale count, median and mean price and unit price by region, locality, year, month, strata flag
+    and nature of property, each slicing as its own (slice, value) rows."""
+    return metrics.sales_metrics_by_slice(_clean(_inputs(spark, folder)))
+
+
+def price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-on-month and year-on-year change of the median price per region."""
+    return metrics.price_trend(metrics.sales_metrics(_clean(_inputs(spark, folder))))
+
+
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.approx_price_quantiles(_clean(_inputs(spark, folder)))
 
