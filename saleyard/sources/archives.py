@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The worker functions below run in Python tasks.  Shipping this module by
@@ -32,10 +32,26 @@ MANIFEST_SCHEMA = (
 MEMBER_SCHEMA = "archive_name string, source_file string, text string"
 ARCHIVE_LINE_COLUMNS = ["archive_name", "source_file", "line_no", "value"]
 
+ZIP_GLOB = "*.[zZ][iI][pP]"
+
 # A line ends at '\r\n', '\r' or '\n'.
 LINE_BREAK = r"\r\n|\r|\n"
 
 
+def read_zip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-level ``*.zip`` files (any case) of a folder in the archive table's shape.
+
+    Columns: archive_name (the file name), content (the bytes), received_at
+    (the file's modification time).  Each file becomes one row, so one task
+    reads one archive whole; ``archive_lines`` and ``archive_manifest`` take
+    the result as they take the archive table.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", ZIP_GLOB)
+             .option("recursiveFileLookup", "false").load(folder))
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("archive_name"), "content",
+                        F.col("modificationTime").alias("received_at"))
+
+
 def is_weekly_member(name: str) -> bool:
     """A member counts as a weekly file when it sits at the top level and ends in '.dat' (any case)."""
     return "/" not in name and "\\" not in name and name.lower().endswith(".dat")

@@ -67,3 +67,18 @@ def test_scan_counts_plain_and_archive_lines(spark):
     scan = sale_line_scan(plain, archives_df(spark))
     assert scan.count() == 2 + 6
     assert scan.where("from_archive").count() == 6
+
+
+def test_zip_folder_reads_as_archive_table(spark, scratch):
+    from pathlib import Path
+
+    from saleyard.sources.archives import read_zip_files
+    for row in archives_df(spark).collect():
+        Path(scratch, row.archive_name.replace(".zip", ".ZIP")).write_bytes(bytes(row.content))
+    Path(scratch, "notes.txt").write_text("not an archive")
+    folder = read_zip_files(spark, scratch)
+    assert sorted(r.archive_name for r in folder.collect()) == [
+        "weekly_20240101_000.ZIP", "weekly_20240101_000_r2.ZIP"]
+    got = sorted((r.source_file, r.line_no, r.value) for r in archive_lines(folder).collect())
+    want = sorted((r.source_file, r.line_no, r.value) for r in archive_lines(archives_df(spark)).collect())
+    assert got == want
