@@ -27,6 +27,10 @@ def build_session(master: str | None = None, app_name: str = "saleyard",
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
+        if master.startswith("local"):
+            # Listing a table of many partition folders runs as one task per
+            # folder, up to 10,000; on one machine a few dozen list faster.
+            b = b.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
     for k, v in JOB_SETTINGS.items():
         b = b.config(k, v)
     if shuffle_partitions:
