@@ -22,11 +22,11 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from saleyard.session import build_session
+    from saleyard.session import build_session, checkpoint_dir
     session = build_session("local[4]", app_name="saleyard-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="saleyard-tests-"))
+    checkpoint_dir(session)  # spark.checkpoint.dir when set, else a new local folder
     yield session
     session.stop()
 
