@@ -8,7 +8,10 @@ nulls last, then earliest position.  The winner is a ``min`` over a struct,
 so a later line with an earlier date or a lower price replaces an earlier
 winner whatever the arrival order; first arrival does not decide.  No
 watermark drops rows: a sale a year late still counts, and the state is
-exactly the current table, one row per group, kept in the state store.
+exactly the current table, one row per group, kept in the state store
+(RocksDB with changelog checkpointing, set in ``saleyard.session``).  The
+number of state partitions is fixed by ``spark.sql.shuffle.partitions`` when
+the stream first starts, so size it for the data before the first run.
 
 Each micro-batch's changed winners are appended to ``changes/batch=<id>``
 under the table folder; a replayed batch overwrites its own folder, so a
