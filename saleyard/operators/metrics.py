@@ -86,8 +86,9 @@ def sales_metrics_by_slice(clean: DataFrame, slices: Sequence[str] = SLICES) ->
     Each sale is stacked once per slicing as a (``slice``, ``value``) row,
     ``value`` being the dimension's value as text (null stays null and is its
     own group), and the stacked rows go through one count-and-mean aggregate
-    and one distributed ranking.  So all slicings cost one pass and one
-    shuffle each, not one job per slicing, and the medians stay exact.
+    and one distributed ranking.  So all slicings share one scan, one
+    aggregate and one ranking instead of a job per slicing, and the medians
+    stay exact.
     """
     pick = F.explode(F.array(*[
         F.struct(F.lit(s).alias("slice"), F.col(s).cast("string").alias("value")) for s in slices]))
@@ -110,13 +111,13 @@ def price_trend(monthly: DataFrame, group: str = "region") -> DataFrame:
     month a year before, found by an equi-join on the shifted month, so a gap
     in the months gives a null change instead of comparing with whatever row
     came before.  Rows without a month are left out: they have no place in
-    time.
+    time.  A month that is not ``yyyy-MM`` text finds no earlier row.
     """
     rows = materialize(monthly.where(F.col("month").isNotNull())
                        .select(group, "month", "sales", "median_price"))
 
     def shifted(months: int, name: str) -> DataFrame:
-        start = F.to_date(F.concat(F.col("month"), F.lit("-01")))
+        start = F.try_to_date(F.concat(F.col("month"), F.lit("-01")), "yyyy-MM-dd")
         later = F.date_format(F.add_months(start, months), "yyyy-MM")
         return checked_broadcast(rows.select(F.col(group).alias(f"_{name}_g"), later.alias(f"_{name}_m"),
                                              F.col("median_price").alias(name)))
