@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 
 import pandas as pd
@@ -37,3 +39,28 @@ def test_exact_medians_match_pandas(spark):
     exp = pdf.dropna(subset=["v"]).groupby(["g", "m"]).v.median()
     exp = {(None if g == "<n>" else g, None if m == "<n>" else m): v for (g, m), v in exp.items()}
     assert got == exp
+
+
+def test_checked_broadcast_bounds_rows_and_bytes(spark):
+    from saleyard.operators.joins import checked_broadcast
+
+    def broadcast_hint(df):
+        probe = spark.range(3).selectExpr("concat('key', id) AS k")
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            probe.join(df, "k", "left").explain()
+        return "BroadcastHashJoin" in out.getvalue()
+
+    # Only the hint may broadcast here, not the size estimate of a small local table.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(f"key{i}", "x" * 100, [f"n{i}", None], None) for i in range(50)]
+        lookup = spark.createDataFrame(rows, "k string, pad string, names array<string>, v double")
+        assert broadcast_hint(checked_broadcast(lookup))
+        assert not broadcast_hint(checked_broadcast(lookup, max_rows=49))
+        # 50 rows of more than 100 bytes each cannot fit in 5,000 bytes.
+        assert not broadcast_hint(checked_broadcast(lookup, max_bytes=5_000))
+        assert broadcast_hint(checked_broadcast(lookup, max_bytes=50_000))
+        assert broadcast_hint(checked_broadcast(lookup.where("k = 'absent'")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
