@@ -133,3 +133,38 @@ def enforce_coverage(gate: DataFrame) -> dict:
     if row["status"] == "fail":
         raise CoverageGateError(f"geocode coverage failed: {row}")
     return row
+
+
+def duplicate_kinds(parsed: DataFrame) -> DataFrame:
+    """How the duplicates that the per-row dedupe removes split into resends and corrections.
+
+    A dedupe group (the dealing number, else property, contract date and
+    price) with more than one parsed row is ``resent`` when all its rows
+    carry the same staging values (only the file and position differ) and
+    ``corrected`` when they differ.  One row per kind, both always present:
+    kind, groups, rows, removed_rows (all rows but the one kept per group).
+
+    Distinct value sets per group come from one aggregate and the per-group
+    counts from a second, both combined map-side, so a hot group never
+    reaches one task whole.
+    """
+    from saleyard.operators.dedupe import per_row_group
+    from saleyard.operators.parse import STAGING_COLUMNS
+    keys = [f"_g{i}" for i in range(len(per_row_group()))]
+    group = [g.alias(k) for g, k in zip(per_row_group(), keys)]
+    versions = (parsed.groupBy(*group, F.struct(*STAGING_COLUMNS).alias("_values"))
+                .agg(F.count(F.lit(1)).alias("_rows")))
+    groups = (versions.groupBy(*keys).agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("versions"))
+              .where(F.col("rows") > 1))
+    resent = F.col("versions") == 1
+
+    def totals(kind: str, cond) -> list:
+        return [F.count(F.when(cond, 1)).alias(f"{kind}_groups"),
+                F.coalesce(F.sum(F.when(cond, F.col("rows"))), F.lit(0)).alias(f"{kind}_rows")]
+
+    agg = groups.agg(*totals("resent", resent), *totals("corrected", ~resent))
+    kinds = F.explode(F.array(*[
+        F.struct(F.lit(k).alias("kind"), F.col(f"{k}_groups").alias("groups"), F.col(f"{k}_rows").alias("rows"))
+        for k in ("resent", "corrected")]))
+    return (agg.select(kinds.alias("k"))
+            .select("k.kind", "k.groups", "k.rows", (F.col("k.rows") - F.col("k.groups")).alias("removed_rows")))

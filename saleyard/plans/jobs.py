@@ -418,6 +418,11 @@ def type_checks(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("checked") & F.col("failed")).alias("failed"))
 
 
+def duplicate_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicate sale groups split into exact resends and corrections, with the rows dedupe removes."""
+    return quality.duplicate_kinds(_inputs(spark, folder).parsed())
+
+
 def business_rules(spark: SparkSession, folder: str) -> DataFrame:
     return quality.business_rules(_clean(_inputs(spark, folder)))
 

@@ -228,3 +228,50 @@ def test_alias_suggestions_on_golden_set(golden):
     assert [r.sales for r in got] == sorted((r.sales for r in got), reverse=True)
     for (loc, pc), (_, _, s) in rows.items():
         assert s is None or s < 90
+
+
+# Duplicate kinds -------------------------------------------------------------------------
+
+def test_duplicate_kinds_on_golden_set(spark):
+    from saleyard.operators.quality import duplicate_kinds
+    lines, _, _ = tables(spark)
+    got = {r.kind: (r.groups, r.rows, r.removed_rows) for r in duplicate_kinds(parse_sales(lines)).collect()}
+    # Sale 101 comes again unchanged in the second week; dealing AT3 comes back with other values.
+    assert got == {"resent": (1, 2, 1), "corrected": (1, 2, 1)}
+
+
+def test_duplicate_kinds_match_pandas_and_dedupe(spark):
+    from saleyard.operators.dedupe import dedupe_per_row
+    from saleyard.operators.parse import STAGING_COLUMNS
+    from saleyard.operators.quality import duplicate_kinds
+    rng = random.Random(3)
+    schema = ", ".join(["source_file string", "line_no int"] + [
+        f"{c} {'double' if c in ('purchase_price', 'area_sqm') else 'date' if c.endswith('_date') else 'boolean' if c == 'is_strata' else 'string'}"
+        for c in STAGING_COLUMNS])
+    import datetime as dt
+    rows = []
+    for i in range(3000):
+        # A third of the rows share one dealing number: one hot group with a few versions.
+        dealing = "HOT" if i % 3 == 0 else rng.choice([None, f"D{rng.randint(0, 400)}"])
+        values = {c: None for c in STAGING_COLUMNS}
+        values.update(dealing_number=dealing, property_id=rng.choice([None, f"P{rng.randint(0, 300)}"]),
+                      purchase_price=rng.choice([None, 100.0, 200.0]),
+                      contract_date=rng.choice([None, dt.date(2024, 1, 1)]), locality=rng.choice(["A", "B"]))
+        rows.append((f"f{i % 7}", i, *[values[c] for c in STAGING_COLUMNS]))
+    df = spark.createDataFrame(rows, schema)
+    got = {r.kind: (r.groups, r.rows, r.removed_rows) for r in duplicate_kinds(df).collect()}
+
+    pdf = pd.DataFrame(rows, columns=["source_file", "line_no", *STAGING_COLUMNS], dtype=object)
+    missing = pdf["dealing_number"].isna()
+    key = pdf.apply(lambda r: (r.dealing_number,) + ((r.property_id, r.contract_date, r.purchase_price)
+                                                     if r.dealing_number is None else (None, None, None)), axis=1)
+    want = {"resent": [0, 0, 0], "corrected": [0, 0, 0]}
+    for _, g in pdf.groupby(key):
+        if len(g) > 1:
+            kind = "resent" if len({tuple(v) for v in g[list(STAGING_COLUMNS)].values}) == 1 else "corrected"
+            want[kind][0] += 1
+            want[kind][1] += len(g)
+            want[kind][2] += len(g) - 1
+    assert got == {k: tuple(v) for k, v in want.items()}
+    assert sum(v[2] for v in got.values()) == len(rows) - dedupe_per_row(df).count()
+    assert missing.any()
