@@ -39,16 +39,16 @@ class Rule:
     high: float = float("inf")
 
 
-# A document without words never reaches these; ratios divide by its counts.
+# A ratio of a document without words or lines is null, and no rule holds for it.
 BASE_RULES = (
     Rule("enough words", "n_words", low=50),
-    Rule("few repeated phrases", "100 * n_repeat_words / n_words", high=50),
+    Rule("few repeated phrases", "try_divide(100 * n_repeat_words, n_words)", high=50),
 )
 RULES = (
-    Rule("word length", "word_chars / n_words", low=2, high=16),
-    Rule("few symbols", "n_symbols / n_words", high=0.25),
-    Rule("prose has stop words", "n_stop_words / n_words", low=0.04),
-    Rule("few repeated lines", "n_dup_lines / n_lines", high=0.5),
+    Rule("word length", "try_divide(word_chars, n_words)", low=2, high=16),
+    Rule("few symbols", "try_divide(n_symbols, n_words)", high=0.25),
+    Rule("prose has stop words", "try_divide(n_stop_words, n_words)", low=0.04),
+    Rule("few repeated lines", "try_divide(n_dup_lines, n_lines)", high=0.5),
 )
 
 
@@ -63,8 +63,13 @@ def compile_rules(rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(holds, F.lit(False))
 
 
-def _has_word(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE)) != ""
+def _with(table: DataFrame, **columns: Column) -> DataFrame:
+    """``table`` with further columns, each computed once.
+
+    Columns added by ``select`` alone may be copied by the optimiser into every
+    place that uses them, even into the steps of a loop over an array.
+    """
+    return table.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
 def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -76,32 +81,27 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     so the work per document is n log n however repetitive it is.
     """
     stop_words = sorted({w for words in STOP_WORDS.values() for w in words.split()})
-    text = text_or_empty(F.col(f"`{text_col}`"))
-    cut = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text.alias("body"),
-        F.split(F.btrim(text, F.lit(WHITE_SPACE)), WORD_BREAK).alias("cut"),
-        F.filter(F.split(text, "\n"), _has_word).alias("lines"))
-    words = cut.select(
-        "row", "body", "lines",
-        F.when(F.col("cut")[0] == "", F.array().cast("array<string>")).otherwise(F.col("cut")).alias("words"))
-    phrases = words.select(
-        "*", F.sort_array(F.transform(
-            F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
-            lambda w, i: F.struct(F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("h"),
-                                  i.alias("i")))).alias("phrases"))
-    same = F.filter("phrases", lambda p, k: (p.h == F.get("phrases", k - 1).h) | (p.h == F.get("phrases", k + 1).h))
-    repeated = phrases.select("*", same.alias("repeated"))
-    covered = F.size(F.array_distinct(F.flatten(
-        F.transform("repeated", lambda p: F.array(p.i, p.i + 1, p.i + 2)))))
-    return repeated.select(
-        "row",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        covered.cast("long").alias("n_repeat_words"),
-        F.size(F.filter("words", lambda w: w.isin(stop_words))).cast("long").alias("n_stop_words"))
+    table = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        text_or_empty(F.col(f"`{text_col}`")).alias("body"))
+    table = _with(table, words=F.filter(F.split("body", WORD_BREAK), lambda w: w != ""),
+                  lines=F.filter(F.split("body", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""))
+    table = _with(table, marks=F.transform("words", lambda w: F.xxhash64(w)))
+    table = _with(table, phrases=F.sort_array(F.transform(
+        F.slice("marks", 1, F.greatest(F.size("marks") - 2, F.lit(0))),
+        lambda m, i: F.struct(F.xxhash64(m, F.get("marks", i + 1), F.get("marks", i + 2)).alias("h"), i.alias("i")))))
+    repeated = F.filter("phrases", lambda p, k: (p.h == F.get("phrases", k - 1).h) | (p.h == F.get("phrases", k + 1).h))
+    table = _with(table, starts=F.sort_array(F.transform(repeated, lambda p: p.i)))
+    # A phrase covers three words, fewer where the next repeated one begins earlier.
+    covered = F.aggregate(F.transform("starts", lambda i, k: F.least(F.coalesce(F.get("starts", k + 1) - i, F.lit(3)), F.lit(3))),
+                          F.lit(0), lambda total, n: total + n)
+    return _with(table, n_words=F.size("words").cast("long"),
+                 word_chars=F.length(F.array_join("words", "")).cast("long"),
+                 n_symbols=F.regexp_count("body", F.lit(SYMBOLS)).cast("long"),
+                 n_lines=F.size("lines").cast("long"),
+                 n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+                 n_repeat_words=covered.cast("long"),
+                 n_stop_words=F.size(F.filter("words", lambda w: w.isin(stop_words))).cast("long")).select(
+        "row", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
