@@ -29,11 +29,6 @@ def _ordered(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def nearer_members(links: DataFrame) -> DataFrame:
-    """One pass of ``smallest_members``: each ``b`` is a smaller member of the component of ``a``, mostly the smallest."""
-    return _small(_large(_ordered(links))).groupBy("a").agg(F.min("b").alias("b"))
-
-
 def smallest_members(links: DataFrame) -> DataFrame:
     """(a, b) for every linked node ``a`` but the smallest of its component, which is ``b``.
 

@@ -6,14 +6,14 @@ form a class, and one row per class goes on.  A class is sketched by the
 
 - Inverted lists of the retained values bring classes together.  Two classes
   over the threshold share at least ``SHARED`` of the values in their union's
-  sketch (all but 1 pair in 10 million), so they meet in a list even if each
-  class leaves its ``SHARED - 1`` most frequent values out.  Passages that very
-  many documents quote therefore make no lists.
+  sketch, so they meet in a list even if each leaves its ``SHARED - 1`` most
+  frequent values out.  Passages that very many documents quote therefore make
+  no lists.  Classes that meet at all are listed again by a finer sketch.
 - A list isn't expanded into pairs.  Each round compares a few leaders of every
   list with its other members, merges what is linked, and drops the lists whose
-  members are one component by then.  Leaders come from the smaller components,
-  and their number grows by the round until every class outside a list's
-  largest component has met all of the list.
+  members are one component by then.  The first leader is the class that shares
+  most with others, later ones are drawn at random.  A last round compares each
+  class outside a list's largest component with all others in the list.
 - The union sketch filters the pairs, and the full sets confirm each link.
 
 Defined cases: a null or empty text, or one of white space, has an empty set
@@ -31,15 +31,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleyard.llm.components import nearer_members, smallest_members
+from saleyard.llm.components import smallest_members
 from saleyard.llm.text import (hash_phrases, hash_words, id_or_last, map_columns, read_table, saved, text_or_empty,
                                version_of)
 
 SHINGLE = 5
 SIMILAR = 75  # percent
 SKETCH = 32
-SHARED = 10
-LEADERS = (1, 4, 32)  # of a list, by round; later rounds take all
+SHARED = 10  # of the values in a union's sketch, for any pair over the threshold but 1 in 10 million
+FINE_SKETCH = 256  # the same for the classes that met at all
+FINE_SHARED = 155
+LEADERS = (1, 2, 8)  # of each list, by round; a last round compares all that are still apart
 
 _PRINT = "doc long, version long, n_shingles long, hi long, lo long, sketch array<long>"
 
@@ -47,11 +49,11 @@ _PRINT = "doc long, version long, n_shingles long, hi long, lo long, sketch arra
 def shingles(text: str) -> np.ndarray:
     """The distinct shingles of a text as sorted 64-bit hashes."""
     words = text.encode("utf-8").lower().split()
-    return np.unique(hash_phrases(hash_words(words), min(SHINGLE, len(words)))) if words else np.zeros(0, np.uint64)
+    return np.unique(hash_phrases(hash_words(words), min(SHINGLE, len(words))).view(np.int64)) if words else np.zeros(0, np.int64)
 
 
 def _ragged(arrays: list[np.ndarray]) -> pa.ListArray:
-    values = np.concatenate([np.zeros(0, np.uint64), *arrays]).view(np.int64)
+    values = np.concatenate([np.zeros(0, np.int64), *arrays])
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)]), pa.int32()), pa.array(values))
 
 
@@ -74,8 +76,11 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                        _PRINT, _prints)
 
 
-def inverted_lists(classes: DataFrame) -> DataFrame:
-    """(value, id) for the retained values under which a class may meet a similar one.
+def inverted_lists(classes: DataFrame, least_shared: int) -> DataFrame:
+    """(value, id, n_shingles, shared) for the retained values under which a class may meet a similar one.
+
+    ``shared`` tells how often other classes hold this one's values.  It is
+    highest for the text that near copies were made from.
 
     Values that one class alone holds come first in the order of frequency,
     and so count as left in, though they make no list.
@@ -83,28 +88,32 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     postings = classes.select("id", "n_shingles", F.explode("sketch").alias("value"))
     frequent = postings.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     shared = postings.join(frequent, "value").groupBy("id", "n_shingles").agg(
-        F.sort_array(F.collect_list(F.struct("held", "value"))).alias("values"))
-    needed = F.least(F.ceil(F.col("n_shingles") * SIMILAR / 100), F.lit(SHARED))
+        F.sort_array(F.collect_list(F.struct("held", "value"))).alias("values"), F.sum("held").alias("shared"))
+    needed = F.least(F.ceil(F.col("n_shingles") * SIMILAR / 100), F.lit(least_shared))
     stay = F.size("values") - needed + 1
-    return shared.where(stay > 0).select("id", F.explode(F.slice("values", F.lit(1), stay.cast("int"))).alias("v")).select(
-        F.col("v.value").alias("value"), "id")
+    return shared.where(stay > 0).select(
+        "id", "n_shingles", "shared", F.explode(F.slice("values", F.lit(1), stay.cast("int"))).alias("v")).select(
+        F.col("v.value").alias("value"), "id", "n_shingles", "shared")
 
 
 def _leader_pairs(lists: DataFrame, most: int | None) -> DataFrame:
     """Pairs (a, b) of classes in different components: leaders of each unfinished list with its members."""
-    groups = lists.groupBy("value", "component").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("one"))
+    groups = lists.groupBy("value", "component").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("shared", "id", "n_shingles")).alias("one"))
     open_lists = groups.groupBy("value").agg(
-        F.max(F.struct("n", "component", "one")).alias("main"), F.sum("n").alias("all"),
+        F.max(F.struct("n", "one", "component")).alias("main"), F.sum("n").alias("all"),
         F.count(F.lit(1)).alias("groups")).where("groups > 1")
     rows = lists.join(open_lists.select("value", "main", "all"), "value")
     if most == 1:
-        leaders = open_lists.select("value", F.col("main.one").alias("leader"), F.col("main.component").alias("of"))
+        leaders = open_lists.select("value", F.col("main.one.id").alias("leader"), F.col("main.component").alias("of"),
+                                    F.col("main.one.n_shingles").alias("size"))
     else:
-        outside = F.col("component") != F.col("main.component")
-        chosen = F.lit(True) if most is None else (
-            F.pmod(F.xxhash64("value", "id"), F.col("all") - F.col("main.n")) < most)
-        leaders = rows.where(outside & chosen).select("value", F.col("id").alias("leader"), F.col("component").alias("of"))
-    return (rows.select("value", "id", "component").join(leaders, "value").where("component != of")
+        chosen = F.col("component") != F.col("main.component") if most is None else (
+            F.pmod(F.xxhash64(F.lit(most), "value", "id"), F.col("all")) < most)
+        leaders = rows.where(chosen).select("value", F.col("id").alias("leader"), F.col("component").alias("of"),
+                                            F.col("n_shingles").alias("size"))
+    near_size = 100 * F.least("n_shingles", "size") >= SIMILAR * F.greatest("n_shingles", "size")
+    return (rows.select("value", "id", "component", "n_shingles").join(leaders, "value").where("component != of").where(near_size)
             .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
 
 
@@ -136,27 +145,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("sketch").alias("sketch"))
     # Two texts may share an id, so a class is numbered by both; the number keeps the order of the ids.
     classes = saved(classes.select("hi", "lo", "n_shingles", "sketch", "one.*", F.xxhash64("hi", "lo").alias("id")), "classes")
-    lists = saved(inverted_lists(classes), "lists")
-    wanted = classes.join(lists.select("id").distinct(), "id").select("id", "doc", "version")
+    met = inverted_lists(classes, SHARED).select("id").distinct()
+    wanted = classes.join(met, "id").select("id", "doc", "version")
     texts = docs.select(id_or_last(F.col("doc_id")).alias("doc"), version_of(F.col("text")).alias("version"), "text")
     sets = saved(map_columns(texts.join(wanted, ["doc", "version"]).select("id", "text"),
                              "id long, values array<long>", _sets).dropDuplicates(["id"]), "sets")
+    fine = sets.select("id", F.size("values").cast("long").alias("n_shingles"), F.slice("values", 1, FINE_SKETCH).alias("sketch"))
+    lists = saved(inverted_lists(fine, FINE_SHARED), "lists")
 
     lists, links = lists.withColumn("component", F.col("id")), None
     for most in (*LEADERS, None):
         pairs = saved(_leader_pairs(lists, most), "pairs")
         if not pairs.head(1):
             break
-        found = saved(confirmed_links(pairs, sets), "confirmed")
-        links = found if links is None else links.unionByName(found)
-        # Which lists are settled may be told late, so one pass over the links will do here.
-        members = saved(nearer_members(links).select(F.col("a").alias("id"), F.col("b").alias("to")), "members")
-        lists = lists.select("value", "id").join(members, "id", "left").select(
-            "value", "id", F.coalesce("to", "id").alias("component"))
+        found = confirmed_links(pairs, sets)
+        links = smallest_members(found if links is None else links.unionByName(found))
+        members = links.select(F.col("a").alias("id"), F.col("b").alias("to"))
+        lists = lists.drop("component").join(members, "id", "left").select(
+            "value", "id", "n_shingles", "shared", F.coalesce("to", "id").alias("component"))
 
     group = F.col("id")
     if links is not None:
-        classes = classes.join(smallest_members(links).withColumnRenamed("a", "id"), "id", "left")
+        classes = classes.join(links.withColumnRenamed("a", "id"), "id", "left")
         group = F.coalesce("b", "id")
     grouped = classes.select("hi", "lo", "doc", group.alias("group"))
     least = grouped.groupBy("group").agg(F.min("doc").alias("component"))
