@@ -35,11 +35,11 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                       max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """``broadcast(lookup)`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes, else ``lookup``.
 
-    One job counts the rows and sums their estimated size, and it stops
-    reading once the row bound is exceeded.
+    One aggregate, combined in each task first, counts the rows and sums their
+    estimated size.
     """
     row_bytes = sum((_value_bytes(f) for f in lookup.schema.fields), F.lit(0))
-    stats = lookup.limit(max_rows + 1).agg(
+    stats = lookup.agg(
         F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")).first()
     small = stats["rows"] <= max_rows and stats["bytes"] <= max_bytes
     return F.broadcast(lookup) if small else lookup

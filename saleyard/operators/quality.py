@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleyard.operators.parse import positional_fields, sale_record_filter
@@ -65,30 +65,29 @@ def duplicate_lookup_keys(scanned_aliases: DataFrame, scanned_gazetteer: DataFra
             .select("lookup", "name_key", "postcode_key", "occurrences", "distinct_targets"))
 
 
+def _type_rules() -> list[tuple[str, str, Column]]:
+    """(rule, checked column, whether its value fails); a null value isn't checked."""
+    return [("price_numeric", "purchase_price_raw", coerce_number("purchase_price_raw").isNull()),
+            ("contract_date_valid", "contract_date_raw", parse_compact_date("contract_date_raw").isNull()),
+            ("postcode_four_digits", "postcode", ~F.col("postcode").rlike(r"^[0-9]{4}\z"))]
+
+
 def type_check_failures(lines: DataFrame) -> DataFrame:
     """Sale lines failing a type rule, one row per (line, rule), kept for review."""
-    f = positional_fields(sale_record_filter(lines))
-    rules = F.array(
-        F.struct(F.lit("price_numeric").alias("rule"), F.col("purchase_price_raw").isNotNull().alias("checked"),
-                 coerce_number("purchase_price_raw").isNull().alias("failed"),
-                 F.col("purchase_price_raw").alias("raw")),
-        F.struct(F.lit("contract_date_valid").alias("rule"), F.col("contract_date_raw").isNotNull().alias("checked"),
-                 parse_compact_date("contract_date_raw").isNull().alias("failed"),
-                 F.col("contract_date_raw").alias("raw")),
-        F.struct(F.lit("postcode_four_digits").alias("rule"), F.col("postcode").isNotNull().alias("checked"),
-                 (~F.col("postcode").rlike(r"^[0-9]{4}\z")).alias("failed"),
-                 F.col("postcode").alias("raw")),
-    )
-    return (f.select("source_file", "line_no", F.explode(rules).alias("r"))
-            .select("source_file", "line_no", "r.*"))
+    failed = F.filter(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(raw).alias("raw"), (F.col(raw).isNotNull() & fails).alias("failed"))
+        for rule, raw, fails in _type_rules()]), lambda r: r.failed)
+    return (positional_fields(sale_record_filter(lines))
+            .select("source_file", "line_no", F.explode(failed).alias("r")).select("source_file", "line_no", "r.rule", "r.raw"))
 
 
 def type_checks(lines: DataFrame) -> DataFrame:
-    """Checked and failed counts per type rule over the sale lines (one pass, map-side combined)."""
-    fails = type_check_failures(lines)
-    return (fails.groupBy("rule")
-            .agg(F.count_if("checked").alias("checked"),
-                 F.count_if(F.col("checked") & F.col("failed")).alias("failed")))
+    """Checked and failed counts per type rule; all three rules are there even without sale lines."""
+    rules = _type_rules()
+    counts = positional_fields(sale_record_filter(lines)).agg(*[
+        F.struct(F.lit(rule).alias("rule"), F.count(raw).alias("checked"),
+                 F.count_if(F.col(raw).isNotNull() & fails).alias("failed")).alias(rule) for rule, raw, fails in rules])
+    return counts.select(F.explode(F.array(*[rule for rule, _, _ in rules])).alias("r")).select("r.*")
 
 
 def business_rules(clean: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Every function takes a Spark session and the folder holding the input
 tables (``dat_lines``, ``dat_archives``, ``gazetteer``, ``locality_aliases``
 as Parquet) and returns a DataFrame.  Jobs that publish a table write it to
-a new folder under the session's shared checkpoint folder and return what
-they wrote, read back.
+a new folder under the session's shared checkpoint folder, record it as the
+table's current copy (``sources.registry``) and return what they wrote, read
+back.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ from saleyard.plans import geocoded as geocoded_plan
 from saleyard.plans.inputs import SalesInputs
 from saleyard.session import run_folder
 from saleyard.sources import archives as archive_source
-from saleyard.sources import sinks
+from saleyard.sources import registry, sinks
 from saleyard.sources.lookups import complete_coordinates as complete_rows
 from saleyard.sources.lookups import state_filter as state_rows
 
@@ -51,6 +52,14 @@ KEY = ["source_file", "line_no"]
 GAZETTEER_COLUMNS = ["postcode", "place_name", "state_name", "state_code", "latitude", "longitude", "accuracy"]
 
 
+def _publish(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a table, make it the current copy under its name and read it back."""
+    path = run_folder(spark, name)
+    stored = clean_plan.publish(table, path)
+    registry.record(spark, name, path)
+    return stored
+
+
 def _inputs(spark: SparkSession, folder: str) -> SalesInputs:
     return SalesInputs(spark, folder)
 
@@ -102,7 +111,8 @@ def line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
     bad = quarantine_lines(inp.all_lines())
     path = run_folder(spark, "quarantine")
-    stored, _counts = sinks.write_counted(bad, path, "reason")
+    stored, counts = sinks.write_counted(bad, path, "reason")
+    registry.record(spark, "quarantine", path, dict(counts.collect()))
     return stored.select("source_file", "line_no", "value", "reason", "field_count")
 
 
@@ -197,7 +207,7 @@ def dedupe_per_row(spark: SparkSession, folder: str) -> DataFrame:
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The clean sales table, written (replacing the previous one) and read back."""
     clean = _clean(_inputs(spark, folder))
-    return clean_plan.publish(clean, run_folder(spark, "clean_sales")).select(*clean_plan.CLEAN_COLUMNS)
+    return _publish(spark, clean, "clean_sales").select(*clean_plan.CLEAN_COLUMNS)
 
 
 def sort_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +256,7 @@ def candidate_pools(spark: SparkSession, folder: str) -> DataFrame:
 def apply_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales with canonical localities; the aliased table is written and read back."""
     aliased = _aliased(_inputs(spark, folder))
-    stored = clean_plan.publish(aliased, run_folder(spark, "aliased_sales"))
+    stored = _publish(spark, aliased, "aliased_sales")
     return stored.select(*KEY, "locality", "postcode", "address", "region", "property_id", "dealing_number")
 
 
@@ -304,7 +314,9 @@ def geocoded_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The exact-geocoded published table, written with its match rate gathered during the write."""
     inp = _inputs(spark, folder)
     geocoded = geocoded_plan.geocoded_sales(_clean(inp), inp.aliases, inp.gazetteer)
-    stored, _rate = geocoded_plan.publish_with_rate(geocoded, run_folder(spark, "geocoded_sales"))
+    path = run_folder(spark, "geocoded_sales")
+    stored, rate = geocoded_plan.publish_with_rate(geocoded, path)
+    registry.record(spark, "geocoded_sales", path, rate)
     return stored.select(*clean_plan.CLEAN_COLUMNS, "latitude", "longitude")
 
 
@@ -319,7 +331,7 @@ def _cascade(inp: SalesInputs) -> DataFrame:
 
 def geocode_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The three-tier geocoded table, written (replacing the previous one) and read back."""
-    stored = clean_plan.publish(_cascade(_inputs(spark, folder)), run_folder(spark, "geocode_cascade"))
+    stored = _publish(spark, _cascade(_inputs(spark, folder)), "geocode_cascade")
     return stored.select(*KEY, "locality", "postcode", "property_id", "dealing_number", "purchase_price",
                          "contract_date", "region", "month", "latitude", "longitude", "geocode_method")
 
@@ -357,7 +369,7 @@ def dim_property(spark: SparkSession, folder: str) -> DataFrame:
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The typed fact table, written and read back."""
     fact = model.fact_sales(_cascade(_inputs(spark, folder)))
-    stored = clean_plan.publish(fact, run_folder(spark, "fact_sales"))
+    stored = _publish(spark, fact, "fact_sales")
     return stored.select(*KEY, "property_id", "dealing_number", "locality", "postcode", "purchase_price",
                          "contract_date", "region", "month", "latitude", "longitude", "geocode_method")
 
@@ -365,7 +377,9 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 def partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table stored in year / region folders, read back."""
     fact = model.fact_sales(_cascade(_inputs(spark, folder)))
-    stored = model.write_partitioned_fact(fact, run_folder(spark, "partitioned_fact"))
+    path = run_folder(spark, "partitioned_fact")
+    stored = model.write_partitioned_fact(fact, path)
+    registry.record(spark, "partitioned_fact", path)
     return stored.select(*KEY, "year", "region", "locality", "purchase_price")
 
 
@@ -410,12 +424,10 @@ def duplicate_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
 def type_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Checked and failed counts per type rule; the failing lines are written for review."""
     inp = _inputs(spark, folder)
-    failures = quality.type_check_failures(inp.all_lines())
-    review = failures.where(F.col("checked") & F.col("failed")).select(*KEY, "rule", "raw")
-    review.write.mode("overwrite").parquet(run_folder(spark, "type_check_failures"))
-    return failures.groupBy("rule").agg(
-        F.count_if("checked").alias("checked"),
-        F.count_if(F.col("checked") & F.col("failed")).alias("failed"))
+    path = run_folder(spark, "type_check_failures")
+    quality.type_check_failures(inp.all_lines()).write.parquet(path)
+    registry.record(spark, "type_check_failures", path)
+    return quality.type_checks(inp.all_lines())
 
 
 def duplicate_kinds(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,7 +454,8 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The clean sales exported as delimited text with a header, read back as text."""
     clean = _clean(_inputs(spark, folder))
     path = run_folder(spark, "clean_sales_csv")
-    stored, _written = sinks.export_csv(clean, path)
+    stored, written = sinks.export_csv(clean, path)
+    registry.record(spark, "clean_sales_csv", path, {"rows": written})
     return stored.select(*KEY, "property_id", "dealing_number", "address", "purchase_price",
                          "contract_date", "region", "month")
 

@@ -57,6 +57,11 @@ def is_weekly_member(name: str) -> bool:
     return "/" not in name and "\\" not in name and name.lower().endswith(".dat")
 
 
+def decode_utf8(data: bytes) -> str:
+    """Text of a weekly file; bytes that aren't UTF-8 are dropped, all else stays."""
+    return data.decode("utf-8", errors="ignore")
+
+
 def _valid_utf8(data: bytes) -> bool:
     try:
         data.decode("utf-8")
@@ -87,7 +92,7 @@ def _member_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for info in zf.infolist():
                     if not info.is_dir() and is_weekly_member(info.filename):
-                        text = zf.read(info).decode("utf-8", errors="ignore")
+                        text = decode_utf8(zf.read(info))
                         rows.append((name, info.filename, text))
             yield pd.DataFrame(rows, columns=["archive_name", "source_file", "text"])
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from saleyard.sources.archives import archive_lines, split_lines
+from saleyard.sources.archives import archive_lines, decode_utf8, split_lines
 
 LINE_COLUMNS = ["source_file", "line_no", "value"]
 DAT_GLOB = "*.[dD][aA][tT]"
 
 
+@F.pandas_udf(T.StringType())
+def _decoded(content: pd.Series) -> pd.Series:
+    return content.map(decode_utf8, na_action="ignore")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table (a file or a folder of files)."""
     return spark.read.parquet(path)
@@ -37,7 +44,7 @@ def read_dat_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", DAT_GLOB)
              .option("recursiveFileLookup", "false").load(folder))
-    text = F.regexp_replace(F.decode(F.col("content"), "UTF-8"), "\ufffd", "")
+    text = _decoded(F.col("content"))
     return (files.select(F.element_at(F.split("path", "/"), -1).alias("source_file"),
                          F.col("modificationTime").alias("received_at"),
                          text.alias("text"))

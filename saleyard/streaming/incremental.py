@@ -1,9 +1,11 @@
 """Incremental staging: process only weekly files and archives not yet processed.
 
-The store under ``root`` has two parts:
+The store under ``root`` has three parts:
 
 * ``batches/<batch_id>/`` — staging rows of one run's files and archives,
   written to a folder no other run uses;
+* ``members/<batch_id>/`` — the weekly members of that run's archives, with or
+  without sale lines;
 * ``ledger/<batch_id>/`` — one small file listing the files and archives
   that batch covers.  Writing it is the commit.
 
@@ -14,7 +16,7 @@ readers ignore it and the next run processes those inputs again, so no line
 is lost and none is stored twice.  Nothing is ever rewritten or deleted.
 
 Readers see the committed batches with the archive rule applied: for each
-member name only the copy from the archive whose name sorts last counts,
+member name in ``members`` only the copy from the archive whose name sorts last counts,
 so a re-delivered week replaces what it supersedes whenever it arrives.
 """
 
@@ -32,7 +34,7 @@ from pyspark.errors import AnalysisException
 from saleyard.operators.joins import checked_broadcast
 from saleyard.operators.parse import parse_sales
 from saleyard.session import checkpoint_dir
-from saleyard.sources.archives import archive_lines
+from saleyard.sources.archives import archive_lines, winning_members
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -48,6 +50,8 @@ STAGED_SCHEMA = (
     "dealing_number string, is_strata boolean, archive_name string"
 )
 
+MEMBER_SCHEMA = "source_file string, archive_name string, batch_id string"
+
 KIND_FILE = "file"
 KIND_ARCHIVE = "archive"
 
@@ -123,6 +127,9 @@ class StagingStore:
         staged = (parse_sales(plain.unionByName(packed), carry=("archive_name",))
                   .withColumn("batch_id", F.lit(batch_id)))
         staged.write.mode("overwrite").parquet(f"{self.batches_path}/{batch_id}")
+        (winning_members(archives.join(packs, "archive_name", "left_semi"))
+         .select("source_file", "archive_name", F.lit(batch_id).alias("batch_id"))
+         .write.parquet(f"{self.root}/members/{batch_id}"))
         if not commit:
             return RunResult(batch_id, n, False)
         (todo.select("kind", "name", "received_at", F.lit(batch_id).alias("batch_id"))
@@ -137,6 +144,8 @@ class StagingStore:
             return self.spark.createDataFrame([], STAGED_SCHEMA)
         rows = rows.join(batch_ids, "batch_id", "left_semi").drop("batch_id")
         packed = rows.where(F.col("archive_name").isNotNull())
-        latest = packed.groupBy("source_file").agg(F.max("archive_name").alias("archive_name"))
+        members = self.spark.read.schema(MEMBER_SCHEMA).parquet(f"{self.root}/members/*")
+        latest = (members.join(batch_ids, "batch_id", "left_semi")
+                  .groupBy("source_file").agg(F.max("archive_name").alias("archive_name")))
         kept = packed.join(latest, ["source_file", "archive_name"], "left_semi")
         return rows.where(F.col("archive_name").isNull()).unionByName(kept)
