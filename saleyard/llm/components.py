@@ -34,7 +34,7 @@ def smallest_members(links: DataFrame) -> DataFrame:
 
     ``links`` has two number columns a and b, in any order and repeated or not.
     """
-    links, before = _ordered(links), None
+    links, before = saved(_ordered(links), "links"), None
     while True:
         links = saved(_small(_large(links)), "links")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
