@@ -9,11 +9,19 @@ form a class, and one row per class goes on.  A class is sketched by the
   sketch, so they meet in a list even if each leaves its ``SHARED - 1`` most
   frequent values out.  Passages that very many documents quote therefore make
   no lists.  Classes that meet at all are listed again by a finer sketch.
+- Of two similar sets the smaller has at least 6/7 of its values in common with
+  the larger.  So it may leave out more of its values than the larger one, and
+  a list where no class is bound to meet a larger one is dropped.  Short texts
+  that share most of a passage, but not enough to be linked, end here.
 - A list isn't expanded into pairs.  Each round compares a few leaders of every
   list with its other members, merges what is linked, and drops the lists whose
   members are one component by then.  The first leader is the class that shares
   most with others, later ones are drawn at random.  A last round compares each
   class outside a list's largest component with all others in the list.
+- A pair goes on only if its parities allow it.  A parity has one bit for each
+  residue of the values, set where an odd number of values falls.  Two parities
+  differ in no more bits than the sets differ in values, so this loses no link,
+  and spares the many pairs among versions of one text that drifted apart.
 - The union sketch filters the pairs, and the full sets confirm each link.
 
 Defined cases: a null or empty text, or one of white space, has an empty set
@@ -41,6 +49,7 @@ SKETCH = 32
 SHARED = 10  # of the values in a union's sketch, for any pair over the threshold but 1 in 10 million
 FINE_SKETCH = 256  # the same for the classes that met at all
 FINE_SHARED = 155
+PARITY = [f"p{i}" for i in range(8)]  # 64 bits each
 LEADERS = (1, 2, 8)  # of each list, by round; a last round compares all that are still apart
 
 _PRINT = "doc long, version long, n_shingles long, hi long, lo long, sketch array<long>"
@@ -65,9 +74,17 @@ def _prints(doc: pa.Array, version: pa.Array, text: pa.Array) -> Iterator[dict]:
                "hi": digests[:, 0], "lo": digests[:, 1], "sketch": _ragged([s[:SKETCH] for s in sets])}
 
 
+def parity(values: np.ndarray) -> np.ndarray:
+    """One bit for each residue of the values, set where an odd number of them falls."""
+    bits = 64 * len(PARITY)
+    return np.packbits(np.bincount(values.view(np.uint64) % np.uint64(bits), minlength=bits) % 2 == 1).view(np.int64)
+
+
 def _sets(class_id: pa.Array, text: pa.Array) -> Iterator[dict]:
     for first in range(0, len(text), 500):
-        yield {"id": class_id.slice(first, 500), "values": _ragged([shingles(t) for t in text.slice(first, 500).to_pylist()])}
+        sets = [shingles(t) for t in text.slice(first, 500).to_pylist()]
+        yield {"id": class_id.slice(first, 500), "values": _ragged(sets),
+               **dict(zip(PARITY, np.array([parity(s) for s in sets]).T))}
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
@@ -76,8 +93,11 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                        _PRINT, _prints)
 
 
-def inverted_lists(classes: DataFrame, least_shared: int) -> DataFrame:
-    """(value, id, n_shingles, shared) for the retained values under which a class may meet a similar one.
+def inverted_lists(classes: DataFrame, least_shared: int, sketch: int) -> DataFrame:
+    """(value, id, n_shingles, shared, opens) for the retained values under which a class may meet a similar one.
+
+    ``opens`` marks the values under which it may meet one of at least its own
+    size.  They are fewer, where sketches of ``sketch`` values hold both sets whole.
 
     ``shared`` tells how often other classes hold this one's values.  It is
     highest for the text that near copies were made from.
@@ -90,30 +110,40 @@ def inverted_lists(classes: DataFrame, least_shared: int) -> DataFrame:
     shared = postings.join(frequent, "value").groupBy("id", "n_shingles").agg(
         F.sort_array(F.collect_list(F.struct("held", "value"))).alias("values"), F.sum("held").alias("shared"))
     needed = F.least(F.ceil(F.col("n_shingles") * SIMILAR / 100), F.lit(least_shared))
+    both_whole = 100 * F.col("n_shingles") <= SIMILAR * sketch
+    needed_by_larger = F.when(both_whole, F.ceil(F.col("n_shingles") * 2 * SIMILAR / (100 + SIMILAR))).otherwise(needed)
     stay = F.size("values") - needed + 1
     return shared.where(stay > 0).select(
-        "id", "n_shingles", "shared", F.explode(F.slice("values", F.lit(1), stay.cast("int"))).alias("v")).select(
-        F.col("v.value").alias("value"), "id", "n_shingles", "shared")
+        "id", "n_shingles", "shared", (F.size("values") - needed_by_larger + 1).alias("opening"),
+        F.posexplode(F.slice("values", F.lit(1), stay.cast("int"))).alias("place", "v")).select(
+        F.col("v.value").alias("value"), "id", "n_shingles", "shared", (F.col("place") < F.col("opening")).alias("opens"))
 
 
 def _leader_pairs(lists: DataFrame, most: int | None) -> DataFrame:
     """Pairs (a, b) of classes in different components: leaders of each unfinished list with its members."""
     groups = lists.groupBy("value", "component").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct("shared", "id", "n_shingles")).alias("one"))
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("shared", "id", "n_shingles", "opens", "parity")).alias("one"),
+        F.max("opens").alias("opens"))
     open_lists = groups.groupBy("value").agg(
         F.max(F.struct("n", "one", "component")).alias("main"), F.sum("n").alias("all"),
-        F.count(F.lit(1)).alias("groups")).where("groups > 1")
+        F.count(F.lit(1)).alias("groups"), F.max("opens").alias("opens")).where("groups > 1 and opens")
     rows = lists.join(open_lists.select("value", "main", "all"), "value")
     if most == 1:
         leaders = open_lists.select("value", F.col("main.one.id").alias("leader"), F.col("main.component").alias("of"),
-                                    F.col("main.one.n_shingles").alias("size"))
+                                    F.col("main.one.n_shingles").alias("size"), F.col("main.one.opens").alias("leader_opens"),
+                                    F.col("main.one.parity").alias("leader_parity"))
     else:
         chosen = F.col("component") != F.col("main.component") if most is None else (
             F.pmod(F.xxhash64(F.lit(most), "value", "id"), F.col("all")) < most)
         leaders = rows.where(chosen).select("value", F.col("id").alias("leader"), F.col("component").alias("of"),
-                                            F.col("n_shingles").alias("size"))
+                                            F.col("n_shingles").alias("size"), F.col("opens").alias("leader_opens"),
+                                            F.col("parity").alias("leader_parity"))
     near_size = 100 * F.least("n_shingles", "size") >= SIMILAR * F.greatest("n_shingles", "size")
-    return (rows.select("value", "id", "component", "n_shingles").join(leaders, "value").where("component != of").where(near_size)
+    bits = sum((F.bit_count(F.col(f"parity.{p}").bitwiseXOR(F.col(f"leader_parity.{p}"))) for p in PARITY), F.lit(0))
+    near_parity = (100 + SIMILAR) * bits <= (100 - SIMILAR) * (F.col("n_shingles") + F.col("size"))
+    smaller_opens = F.when(F.col("n_shingles") <= F.col("size"), F.col("opens")).otherwise(F.col("leader_opens"))
+    return (rows.select("value", "id", "component", "n_shingles", "opens", "parity").join(leaders, "value")
+            .where("component != of").where(near_size & smaller_opens & near_parity)
             .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct())
 
 
@@ -145,13 +175,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.first("sketch").alias("sketch"))
     # Two texts may share an id, so a class is numbered by both; the number keeps the order of the ids.
     classes = saved(classes.select("hi", "lo", "n_shingles", "sketch", "one.*", F.xxhash64("hi", "lo").alias("id")), "classes")
-    met = inverted_lists(classes, SHARED).select("id").distinct()
+    met = inverted_lists(classes, SHARED, SKETCH).select("id").distinct()
     wanted = classes.join(met, "id").select("id", "doc", "version")
     texts = docs.select(id_or_last(F.col("doc_id")).alias("doc"), version_of(F.col("text")).alias("version"), "text")
     sets = saved(map_columns(texts.join(wanted, ["doc", "version"]).select("id", "text"),
-                             "id long, values array<long>", _sets).dropDuplicates(["id"]), "sets")
+                             f"id long, values array<long>, {' long, '.join(PARITY)} long", _sets).dropDuplicates(["id"]), "sets")
     fine = sets.select("id", F.size("values").cast("long").alias("n_shingles"), F.slice("values", 1, FINE_SKETCH).alias("sketch"))
-    lists = saved(inverted_lists(fine, FINE_SHARED), "lists")
+    lists = saved(inverted_lists(fine, FINE_SHARED, FINE_SKETCH).join(
+        sets.select("id", F.struct(*PARITY).alias("parity")), "id"), "lists")
 
     lists, links = lists.withColumn("component", F.col("id")), None
     for most in (*LEADERS, None):
@@ -162,7 +193,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         links = smallest_members(found if links is None else links.unionByName(found))
         members = links.select(F.col("a").alias("id"), F.col("b").alias("to"))
         lists = lists.drop("component").join(members, "id", "left").select(
-            "value", "id", "n_shingles", "shared", F.coalesce("to", "id").alias("component"))
+            "value", "id", "n_shingles", "shared", "opens", "parity", F.coalesce("to", "id").alias("component"))
 
     group = F.col("id")
     if links is not None:
