@@ -50,7 +50,7 @@ SHARED = 10  # of the values in a union's sketch, for any pair over the threshol
 FINE_SKETCH = 256  # the same for the classes that met at all
 FINE_SHARED = 155
 PARITY = [f"p{i}" for i in range(8)]  # 64 bits each
-LEADERS = (1, 2, 8)  # of each list, by round; a last round compares all that are still apart
+LEADERS = (1, 4)  # of each list, by round; a last round compares all that are still apart
 
 _PRINT = "doc long, version long, n_shingles long, hi long, lo long, sketch array<long>"
 
