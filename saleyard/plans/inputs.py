@@ -13,8 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from saleyard.operators.parse import parse_sales
-from saleyard.sources.lines import read_table, sale_line_scan, spread
-from saleyard.sources.lookups import alias_scan, gazetteer_scan
+from saleyard.operators.quality import REQUIRED_COLUMNS
+from saleyard.sources.archives import read_zip_files
+from saleyard.sources.lines import read_dat_files, read_table, sale_line_scan, spread
+from saleyard.sources.lookups import alias_scan, gazetteer_scan, normalize_headers, read_csv_text, require_columns
 
 
 @dataclass
@@ -23,15 +25,20 @@ class SalesInputs:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder.rstrip('/')}/{name}.parquet")
+        """An input table with its headers trimmed and in lower case."""
+        return normalize_headers(read_table(self.spark, f"{self.folder.rstrip('/')}/{name}.parquet"))
+
+    def _checked(self, name: str) -> DataFrame:
+        """The table, once it is sure to have the columns that jobs need."""
+        return require_columns(self.table(name), REQUIRED_COLUMNS[name], name)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return spread(self.table("dat_lines"))
+        return spread(self._checked("dat_lines"))
 
     @cached_property
     def archives(self) -> DataFrame:
-        return spread(self.table("dat_archives"))
+        return spread(self._checked("dat_archives"))
 
     @cached_property
     def gazetteer(self) -> DataFrame:
@@ -53,3 +60,18 @@ class SalesInputs:
         """Positional fields of the plain weekly files' sale lines."""
         from saleyard.operators.parse import positional_fields, sale_record_filter
         return positional_fields(sale_record_filter(self.lines))
+
+
+class DeliveredFiles(SalesInputs):
+    """The same inputs from a folder as it is delivered.
+
+    It holds the weekly ``*.DAT`` files, ``*.ZIP`` archives of them, and the
+    lookups ``gazetteer.csv`` and ``locality_aliases.csv``.
+    """
+
+    def table(self, name: str) -> DataFrame:
+        if name == "dat_lines":
+            return read_dat_files(self.spark, self.folder)
+        if name == "dat_archives":
+            return read_zip_files(self.spark, self.folder)
+        return normalize_headers(read_csv_text(self.spark, f"{self.folder.rstrip('/')}/{name}.csv"))
