@@ -6,7 +6,9 @@ partitions at random and packed there by best-fit decreasing.  Dual feasible
 functions give a lower bound on the sequences a partition needs.  A partition
 that meets its bound is certified and done.  The others keep their full
 sequences and exchange the pieces of those with gaps: fewer, mixed partitions
-repack them, until the bound is met or one partition is left.
+repack them, until the bound is met, one partition is left, or an exchange no
+longer leaves much fewer of them.  No partition ever gets more than about
+``PIECES_PER_PARTITION`` pieces.
 
 Defined cases: a null or empty text is the end token alone; repeated rows are
 packed once each; an empty table gives no pieces.  Columns other than the id
@@ -30,7 +32,6 @@ from saleyard.llm.text import map_columns, read_table, saved, text_or_empty
 SEQUENCE = 2048
 END_TOKEN = 0
 PIECES_PER_PARTITION = 100_000
-MERGE = 8  # partitions whose open sequences are repacked together
 CACHED_WORDS = 600_000
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -158,18 +159,19 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     """Place every piece: ``sequence_id`` and ``offset``.  ``pieces`` are read once per exchange."""
     rows = pieces.count()
     parts = max(1, -(-rows // PIECES_PER_PARTITION))
-    left, done, step = pieces, [], 0
+    left, done, step, final = pieces, [], 0, parts == 1
     while True:
         dealt = left.withColumn("part", F.pmod(F.xxhash64(F.lit(step), F.monotonically_increasing_id()), F.lit(parts)))
-        placed = saved(dealt.groupBy("part").applyInArrow(_packer(step, capacity, parts == 1), _PLACED), "packed")
+        placed = saved(dealt.groupBy("part").applyInArrow(_packer(step, capacity, final), _PLACED), "packed")
         done.append(placed.where("not open").drop("open"))
-        if parts == 1:
+        if final:
             break
         left = placed.where("open").select(*pieces.columns)
         open_rows = left.count()
         if not open_rows:
             break
-        parts, step = min(-(-parts // MERGE), max(1, -(-open_rows // PIECES_PER_PARTITION))), step + 1
+        before, parts, step = parts, -(-open_rows // PIECES_PER_PARTITION), step + 1
+        final = parts == 1 or 2 * parts > before
     out = done[0]
     for more in done[1:]:
         out = out.unionByName(more)
