@@ -29,15 +29,21 @@ def _ordered(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two smaller neighbours, or a smaller and a larger one: then every component is a star."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))).alias("e")).select("e.*")
+    nodes = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return not nodes.agg(F.count_if((F.col("smaller") > 0) & (F.col("smaller") + F.col("larger") > 1))).first()[0]
+
+
 def smallest_members(links: DataFrame) -> DataFrame:
     """(a, b) for every linked node ``a`` but the smallest of its component, which is ``b``.
 
     ``links`` has two number columns a and b, in any order and repeated or not.
     """
-    links, before = saved(_ordered(links), "links"), None
-    while True:
+    links = saved(_ordered(links), "links")
+    while not _are_stars(links):
         links = saved(_small(_large(links)), "links")
-        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            return links
-        before = now
+    return links
