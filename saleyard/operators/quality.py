@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saleyard.operators.parse import positional_fields, sale_record_filter
@@ -72,22 +72,26 @@ def _type_rules() -> list[tuple[str, str, Column]]:
             ("postcode_four_digits", "postcode", ~F.col("postcode").rlike(r"^[0-9]{4}\z"))]
 
 
-def type_check_failures(lines: DataFrame) -> DataFrame:
-    """Sale lines failing a type rule, one row per (line, rule), kept for review."""
+def type_checks(lines: DataFrame, failures_path: str) -> DataFrame:
+    """Checked and failed counts per type rule; all three rules are there even without sale lines.
+
+    The failing values are written to ``failures_path`` for review, one row per
+    (line, rule).  The counts are gathered during that write, so each line is
+    parsed once.
+    """
+    rules, seen = _type_rules(), Observation("type_checks")
+    fields = positional_fields(sale_record_filter(lines)).observe(
+        seen, *[F.count(raw).alias(f"{rule}_checked") for rule, raw, _ in rules],
+        *[F.count_if(F.col(raw).isNotNull() & fails).alias(f"{rule}_failed") for rule, raw, fails in rules])
     failed = F.filter(F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.col(raw).alias("raw"), (F.col(raw).isNotNull() & fails).alias("failed"))
-        for rule, raw, fails in _type_rules()]), lambda r: r.failed)
-    return (positional_fields(sale_record_filter(lines))
-            .select("source_file", "line_no", F.explode(failed).alias("r")).select("source_file", "line_no", "r.rule", "r.raw"))
-
-
-def type_checks(lines: DataFrame) -> DataFrame:
-    """Checked and failed counts per type rule; all three rules are there even without sale lines."""
-    rules = _type_rules()
-    counts = positional_fields(sale_record_filter(lines)).agg(*[
-        F.struct(F.lit(rule).alias("rule"), F.count(raw).alias("checked"),
-                 F.count_if(F.col(raw).isNotNull() & fails).alias("failed")).alias(rule) for rule, raw, fails in rules])
-    return counts.select(F.explode(F.array(*[rule for rule, _, _ in rules])).alias("r")).select("r.*")
+        for rule, raw, fails in rules]), lambda r: r.failed)
+    (fields.select("source_file", "line_no", F.explode(failed).alias("r"))
+     .select("source_file", "line_no", "r.rule", "r.raw").write.parquet(failures_path))
+    counts = seen.get  # empty when the plan was found to have no rows
+    return lines.sparkSession.createDataFrame(
+        [(rule, counts.get(f"{rule}_checked", 0), counts.get(f"{rule}_failed", 0)) for rule, _, _ in rules],
+        "rule string, checked bigint, failed bigint")
 
 
 def business_rules(clean: DataFrame) -> DataFrame:
@@ -110,13 +114,16 @@ def business_rules(clean: DataFrame) -> DataFrame:
                  F.col("f3").alias("failed")))).alias("r")).select("r.*")
 
 
-def coverage_gate(geocoded: DataFrame) -> DataFrame:
+def coverage_gate(geocoded: DataFrame, sales: str | None = None) -> DataFrame:
     """Coverage of rows with both coordinates, graded pass / warn / fail by exact integer comparison.
 
-    No rows gives a null rate and 'fail'.
+    Where rows stand for several sales each, ``sales`` names the column that
+    counts them.  No rows gives a null rate and 'fail'.
     """
     both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    agg = geocoded.agg(F.count_if(both).alias("matched"), F.count(F.lit(1)).alias("total"))
+    n = F.col(sales) if sales else F.lit(1)
+    agg = geocoded.agg(F.coalesce(F.sum(F.when(both, n)), F.lit(0)).alias("matched"),
+                       F.coalesce(F.sum(n), F.lit(0)).alias("total"))
     m, t = F.col("matched"), F.col("total")
     status = (F.when(t == 0, "fail")
               .when(m * COVERAGE_PASS[1] >= t * COVERAGE_PASS[0], "pass")

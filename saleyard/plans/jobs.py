@@ -344,7 +344,9 @@ def match_rate_by_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Pass / warn / fail grade of the cascade's coordinate coverage."""
-    return quality.coverage_gate(_cascade(_inputs(spark, folder)))
+    inp = _inputs(spark, folder)
+    places = geocoded_plan.sales_per_place(_clean(inp))
+    return quality.coverage_gate(geocoded_plan.geocode_cascade(places, inp.aliases, inp.gazetteer), "sales")
 
 
 # Star schema ------------------------------------------------------------------
@@ -425,9 +427,9 @@ def type_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Checked and failed counts per type rule; the failing lines are written for review."""
     inp = _inputs(spark, folder)
     path = run_folder(spark, "type_check_failures")
-    quality.type_check_failures(inp.all_lines()).write.parquet(path)
+    checks = quality.type_checks(inp.all_lines(), path)
     registry.record(spark, "type_check_failures", path)
-    return quality.type_checks(inp.all_lines())
+    return checks
 
 
 def duplicate_kinds(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,10 +44,12 @@ def test_redelivered_member_without_sales_replaces_the_older_one(spark, scratch)
     assert [r[0] for r in rows(store.staged())] == ["b.DAT"]
 
 
-def test_type_checks_name_all_rules_without_sale_lines(spark):
-    found = type_checks(spark.createDataFrame([("f", 1, "Z;1")], "source_file string, line_no int, value string"))
-    assert sorted(tuple(r) for r in found.collect()) == [
-        ("contract_date_valid", 0, 0), ("postcode_four_digits", 0, 0), ("price_numeric", 0, 0)]
+def test_type_checks_name_all_rules_without_sale_lines(spark, scratch):
+    lines = spark.createDataFrame([("f", 1, "Z;1")], "source_file string, line_no int, value string")
+    for name, given in (("no_sales", lines), ("no_lines", lines.where("false"))):
+        found = type_checks(given, f"{scratch}/{name}")
+        assert sorted(tuple(r) for r in found.collect()) == [
+            ("contract_date_valid", 0, 0), ("postcode_four_digits", 0, 0), ("price_numeric", 0, 0)]
 
 
 def test_the_second_run_replaces_the_first(spark, scratch):

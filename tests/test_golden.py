@@ -11,6 +11,7 @@ from saleyard.operators.aliases import apply_aliases
 from saleyard.operators.dedupe import dedupe_by_composite, dedupe_global, dedupe_per_row
 from saleyard.operators.parse import parse_sales
 from saleyard.plans.clean import clean_sales
+from saleyard.plans.geocoded import geocode_cascade, match_rate_by_stage, sales_per_place
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +72,6 @@ def test_cascade_output(golden):
 
 
 def test_match_rate_by_stage(golden):
-    from saleyard.plans.geocoded import match_rate_by_stage
     rows = match_rate_by_stage(golden["clean"], golden["aliases"], golden["gaz"]).collect()
     assert {r.stage: (r.matched, r.total) for r in rows} == {
         "before_aliases": (3, 9), "after_aliases": (4, 9), "after_fuzzy": (5, 9), "after_centroid": (7, 9)}
@@ -94,8 +94,9 @@ def test_sales_metrics(golden):
     }
 
 
-def test_quality_checks(golden):
-    types = {r.rule: (r.checked, r.failed) for r in quality.type_checks(golden["lines"]).collect()}
+def test_quality_checks(spark, golden, scratch):
+    types = {r.rule: (r.checked, r.failed) for r in quality.type_checks(golden["lines"], f"{scratch}/failures").collect()}
+    assert spark.read.parquet(f"{scratch}/failures").count() == sum(failed for _, failed in types.values())
     assert types["price_numeric"][1] == 1
     assert types["contract_date_valid"][1] == 1
     assert types["postcode_four_digits"][1] == 1
@@ -103,6 +104,8 @@ def test_quality_checks(golden):
     assert rules == {"price_positive": 0, "area_non_negative": 0, "contract_before_settlement": 1}
     gate = quality.coverage_gate(geo.geocode_cascade(golden["aliased"], golden["gaz"])).first()
     assert (gate.matched, gate.total, gate.status) == (7, 9, "fail")
+    by_place = geocode_cascade(sales_per_place(golden["clean"]), golden["aliases"], golden["gaz"])
+    assert quality.coverage_gate(by_place, "sales").first() == gate
 
 
 def test_fuzzy_candidates_stay_in_postcode(golden):
