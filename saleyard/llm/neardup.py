@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for most in (*LEADERS, None):
         pairs = saved(_leader_pairs(lists, most), "pairs")
         if not pairs.head(1):
-            break
+            continue  # leaders may all differ from their lists in size, and a later round has others
         found = confirmed_links(pairs, sets)
         links = smallest_members(found if links is None else links.unionByName(found))
         members = links.select(F.col("a").alias("id"), F.col("b").alias("to"))
