@@ -5,14 +5,14 @@ context becomes a state only where a divergence test finds that it predicts
 better than the context without its first word.  Each state's distribution is
 smoothed by that of the next shorter one, down to single word frequencies.
 
-Contexts consist of common words: those that make up at least one in ``COMMON``
-of all tokens, which bounds their number on any corpus.  All other words are
-one sign to the tree; which of them it is, their frequencies tell.  Words never
-seen in training are one word, as likely as the rarest words suggest.
+The tree is a set of tables that grow with the corpus.  Every phrase of
+``DEPTH + 1`` words is counted, and the phrases of held-out documents are listed
+with a count of 0.  So each table has a row for all that any document asks for,
+the test of a context sees all words that follow it, and a document's score is
+one join away.  Beside it stands the plain score of single word frequencies.
 
-Words are counted in a vocabulary table, and documents look them up: frequent
-words in a shared list of at most ``SHARED`` entries, rare ones by a join.
-Beside the tree's score stands the plain one of single word frequencies.
+Words never seen in training are one word, as likely as the rarest words
+suggest.  A context seen once is no state, as it can't show what varies.
 
 Defined cases: a null or empty text is the end token alone.  Documents with a
 null id are learned from.  Repeated rows count as often as they occur.  Without
@@ -21,7 +21,6 @@ training documents every word is unseen and certain.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,228 +28,72 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleyard.llm.text import hash_words, map_columns, read_table, saved, text_or_empty
+from saleyard.llm.text import hash_words, map_columns, read_table, saved, slices, text_or_empty
 
 DEPTH = 3
-COMMON = 20_000
-SHARED = 1_000_000  # words in the shared list, and phrases of each length in the tree, at most
 MIN_GAIN = 8.0  # nats by which a context must improve on the shorter one, over all its occurrences
-HELD_PHRASES = 4_000_000  # counts that a task holds before it passes them on
 END = b""
-_SIGN = np.uint64(16)  # bits of a common word's number; 0 is any other word
+START = np.zeros(DEPTH, np.int64)  # stands before the first word
+PHRASE = [*(f"before_{k}" for k in range(DEPTH, 0, -1)), "word"]
 
-_LOOKED_UP = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-              "hash long, times long")
 
+def _phrases(row: pa.Array, doc_id: pa.Array, held_out: pa.Array, text: pa.Array) -> Iterator[dict]:
+    """Every word of the texts, hashed, with the words before it."""
+    for first, last in slices(text, 2_000_000):
+        words = [hash_words([*t.encode("utf-8").lower().split(), END]).view(np.int64)
+                 for t in text.slice(first, last - first).to_pylist()]
+        of = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        at = np.arange(len(of)) + DEPTH * (of + 1)
+        line = np.concatenate([part for w in words for part in (START, w)])
+        source = pa.array(first + of)
+        yield {"row": row.take(source), "doc_id": doc_id.take(source), "held_out": held_out.take(source),
+               **{name: line[at - back] for name, back in zip(PHRASE, range(DEPTH, -1, -1))}}
 
-def _tokens(text: str) -> list[bytes]:
-    return [*text.encode("utf-8").lower().split(), END]
 
+def predict(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """Every phrase with the ``chance`` of its last word after the others, and how often that word was ``seen``.
 
-def _count(held_out: pa.Array, text: pa.Array) -> Iterator[dict]:
-    """Training counts of a batch's words; words of held-out documents come with a count of 0."""
-    counts: Counter = Counter()
-    for held, body in zip(held_out.to_pylist(), text.to_pylist()):
-        words = _tokens(body)
-        counts.update(dict.fromkeys(words, 0) if held else words)
-    yield {"hash": hash_words(list(counts)).view(np.int64), "n": list(counts.values())}
-
-
-def _find(sorted_codes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each code stands in the sorted list, and whether it does."""
-    if not len(sorted_codes):
-        return np.zeros(len(codes), np.int64), np.zeros(len(codes), bool)
-    at = np.minimum(np.searchsorted(sorted_codes, codes), len(sorted_codes) - 1)
-    return at, sorted_codes[at] == codes
-
-
-def _signs(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Each word's number in the sorted list of common words, from 1; 0 for other words."""
-    at, found = _find(common, hashes)
-    return np.where(found, at + 1, 0).astype(np.uint64)
-
-
-def _phrases(signs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of context from 0: every word with the words before it as one number, and where it applies."""
-    code, real = signs.copy(), np.ones(len(signs), bool)
-    yield code, real
-    for back in range(1, min(DEPTH, len(signs) - 1) + 1):
-        code, real = code.copy(), real.copy()
-        code[back:] |= signs[:-back] << (_SIGN * np.uint64(back))
-        real[:back] = False
-        real[back:] &= signs[:-back] > 0
-        yield code, real
-
-
-def _sum_by(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(codes, kind="stable")
-    codes, counts = codes[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, int)
-    return codes[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
-def _phrase_counter(common):
-    """Counts the phrases of a partition's texts; ``common`` is the shared list of common words' hashes."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {k: (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for k in range(DEPTH + 1)}
-        new: dict[int, list[np.ndarray]] = {k: [] for k in sums}
-
-        def add_up() -> int:
-            for k, parts in new.items():
-                codes = np.concatenate([sums[k][0], *parts])
-                counts = np.concatenate([sums[k][1], np.ones(len(codes) - len(sums[k][0]), np.int64)])
-                sums[k] = _sum_by(codes, counts)
-                parts.clear()
-            return sum(len(codes) for codes, _ in sums.values())
-
-        def passed_on() -> Iterator[pa.RecordBatch]:
-            for k, (codes, counts) in sums.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(codes), k, np.int32)), pa.array(codes.view(np.int64)), pa.array(counts)],
-                    names=["length", "code", "n"])
-                sums[k] = codes[:0], counts[:0]
-
-        for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                for body in batch.column(0).slice(first, 1000).to_pylist():
-                    for k, (codes, real) in enumerate(_phrases(_signs(hash_words(_tokens(body)).view(np.int64), common.value))):
-                        new[k].append(codes[real])
-                if add_up() > HELD_PHRASES:
-                    yield from passed_on()
-        yield from passed_on()
-    return count
-
-
-class SuffixTree:
-    """States by length of context: the context, how often it occurs, and the words that follow it."""
-
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]], common: int):
-        """``counts``: for each length of context the sorted codes of context and word, with their counts."""
-        self.root = np.ones(common + 1)
-        codes, n = counts[0]
-        self.root[codes.astype(np.int64)] += n
-        self.root /= self.root.sum()
-        self.states: list[tuple] = []
-        for length in range(1, DEPTH + 1):
-            if len(counts[length][0]):
-                self._grow(length, *counts[length])
-
-    def _grow(self, length: int, codes: np.ndarray, n: np.ndarray) -> None:
-        context, first = np.unique(codes >> _SIGN, return_index=True)
-        total, followers = np.add.reduceat(n, first), np.diff(first, append=len(codes))
-        of = np.repeat(np.arange(len(context)), followers)
-        shorter = codes & ((np.uint64(1) << (_SIGN * np.uint64(length))) - np.uint64(1))
-        gain = np.add.reduceat(n * np.log(n / total[of] / self.chance(shorter)), first)
-        stays = gain >= MIN_GAIN
-        if stays.any():
-            self.states.append((np.uint64(length), context[stays], total[stays], followers[stays], codes[stays[of]], n[stays[of]]))
-
-    def chance(self, codes: np.ndarray) -> np.ndarray:
-        """Probability of each code's last word after the words before it, from the longest state that fits."""
-        chance = self.root[(codes & np.uint64(0xFFFF)).astype(np.int64)]
-        for length, context, total, followers, known, n in self.states:
-            ends = codes & (~np.uint64(0) >> (np.uint64(48) - _SIGN * length))
-            state, fits = _find(context, ends >> _SIGN)
-            at, seen = _find(known, ends)
-            smoothed = (np.where(seen, n[at], 0) + followers[state] * chance) / (total[state] + followers[state])
-            chance = np.where(fits, smoothed, chance)
-        return chance
-
-    def score(self, signs: np.ndarray) -> float:
-        """The log10 probability of a sequence of common words and others."""
-        longest = signs
-        for codes, real in _phrases(signs):
-            longest = np.where(real, codes, longest)
-        return float(np.log10(self.chance(longest)).sum())
-
-
-def learn(texts: DataFrame, common) -> SuffixTree:
-    """The tree of the training texts.
-
-    Only phrases that make up a fixed share of all tokens reach the driver, so
-    there are at most ``SHARED`` of each length, however large the corpus is.
+    ``phrases`` has the training count ``n`` of each, ``words`` the chance of each word by itself.
     """
-    counts = saved(texts.mapInArrow(_phrase_counter(common), "length int, code long, n long")
-                   .groupBy("length", "code").agg(F.sum("n").alias("n")), "phrases")
-    least = (counts.where("length = 0").agg(F.sum("n")).first()[0] or 0) / SHARED
-    table = counts.where(F.col("n") >= max(2.0, least)).toArrow()
-    length, code, n = (table[c].to_numpy() for c in ("length", "code", "n"))
-    by_length = {}
-    for k in range(DEPTH + 1):
-        codes, times = code[length == k].view(np.uint64), n[length == k]
-        order = np.argsort(codes)
-        by_length[k] = codes[order], times[order]
-    return SuffixTree(by_length, len(common.value))
-
-
-def _nothing(rows: int, *names: str) -> dict[str, pa.Array]:
-    kinds = {"held_out": pa.bool_(), "base": pa.float64(), "score": pa.float64()}
-    return {name: pa.nulls(rows, kinds.get(name, pa.int64())) for name in names}
+    known = words
+    for length in range(1, DEPTH + 1):
+        phrase = PHRASE[DEPTH - length:]
+        context = phrase[:-1]
+        counts = phrases if length == DEPTH else phrases.groupBy(*phrase).agg(F.sum("n").alias("n"))
+        shorter = saved(counts.join(known, phrase[1:]), f"phrases_{length}")
+        total = F.sum("n")
+        gain = F.sum(F.col("n") * (F.log("n") - F.log("chance"))) - total * F.log(total)
+        states = shorter.where("n > 0").groupBy(*context).agg(
+            total.alias("total"), F.count(F.lit(1)).alias("followers"), gain.alias("gain")).where(
+            (F.col("total") > 1) & (F.col("gain") >= MIN_GAIN))
+        smoothed = (F.col("n") + F.col("followers") * F.col("chance")) / (F.col("total") + F.col("followers"))
+        known = shorter.join(states, context, "left").select(*phrase, "seen", F.coalesce(smoothed, "chance").alias("chance"))
+    return known
 
 
 def score_documents(docs: DataFrame, held_out) -> DataFrame:
     """``doc_id``, ``held_out`` and the counts and scores of every document; ``held_out`` is a boolean column."""
-    share = docs.sparkSession.sparkContext.broadcast
-    held = F.coalesce(held_out, F.lit(False))
-    text = text_or_empty(F.col("text"))
-    vocabulary = saved(map_columns(docs.select(held, text), "hash long, n long", _count)
-                       .groupBy("hash").agg(F.sum("n").alias("n")), "vocabulary")
-    tokens, distinct, once, twice = vocabulary.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), *[F.count(F.when(c, 1)) for c in (F.col("n") > 0, F.col("n") == 1, F.col("n") == 2)]).first()
-    frequent = vocabulary.where(F.col("n") >= max(1, tokens / SHARED)).toArrow()
-    order = np.argsort(frequent["hash"].to_numpy())
-    hashes, times = (frequent[c].to_numpy()[order] for c in ("hash", "n"))
-    is_common = times >= max(2, tokens / COMMON)
-    common = share(hashes[is_common])
-    tree = share(learn(docs.where(~held).select(text), common))
+    # Rows are numbered, as repeated ones share an id.
+    found = map_columns(docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"),
+                                    F.coalesce(held_out, F.lit(False)), text_or_empty(F.col("text"))),
+                        f"row long, doc_id long, held_out boolean, {' long, '.join(PHRASE)} long", _phrases)
+    phrases = saved(found.groupBy(*PHRASE).agg(F.sum(F.when(F.col("held_out"), 0).otherwise(1)).alias("n")), "phrases")
+    vocabulary = saved(phrases.groupBy("word").agg(F.sum("n").alias("seen")), "vocabulary")
+    tokens, distinct, once, twice = vocabulary.agg(F.coalesce(F.sum("seen"), F.lit(0)), *[
+        F.count(F.when(c, 1)) for c in (F.col("seen") > 0, F.col("seen") == 1, F.col("seen") == 2)]).first()
 
     # What the rarest words tell is taken off every count and given to the unseen word.
     less = (once + 1) / (once + 2 * twice + 2)
-    others = max(tokens - int(times[is_common].sum()) + less, 1)
-
-    def scores(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of words by count: the plain score, and the share among the words that aren't common."""
-        rest = np.where(n > 0, n - less, less * (distinct - is_common.sum() + 1)) / others
-        return np.log10((n + 1) / (tokens + distinct + 1)), np.log10(np.minimum(rest, 1))
-
-    base, rest = scores(times)
-    listed = share((hashes, base, np.where(is_common, 0, rest)))
-
-    def look_up(row: pa.Array, doc_id: pa.Array, held: pa.Array, text: pa.Array) -> Iterator[dict]:
-        """A row per document, and a row per word of it that the shared list lacks."""
-        hashes, base, rest = listed.value
-        sums = {k: [] for k in ("n_tokens", "n_known", "base", "score")}
-        rare = {k: [np.zeros(0, np.int64)] for k in ("row", "hash", "times")}
-        for number, body in zip(row.to_pylist(), text.to_pylist()):
-            own = hash_words(_tokens(body)).view(np.int64)
-            at, found = _find(hashes, own)
-            at = at[found]
-            score = tree.value.score(_signs(own, common.value)) + rest[at].sum()
-            for name, value in zip(sums, (len(own), len(at), base[at].sum(), score)):
-                sums[name].append(value)
-            missing, times = np.unique(own[~found], return_counts=True)
-            for name, values in zip(rare, (np.full(len(missing), number), missing, times)):
-                rare[name].append(values)
-        yield {"row": row, "doc_id": doc_id, "held_out": held, **sums, **_nothing(len(row), "hash", "times")}
-        rare = {k: np.concatenate(v) for k, v in rare.items()}
-        yield {**rare, **_nothing(len(rare["row"]), "doc_id", "held_out", "n_tokens", "n_known", "base", "score")}
-
-    # Rows are numbered, as repeated ones share an id.  The numbers are stored with what was looked up.
-    found = saved(map_columns(docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("long"), held, text),
-                              _LOOKED_UP, look_up), "looked_up")
-
-    def score_rare(row: pa.Array, times: pa.Array, n: pa.Array) -> Iterator[dict]:
-        t, n = times.to_numpy(), n.to_numpy()
-        base, rest = scores(n)
-        yield {"row": row, "known": np.where(n > 0, t, 0), "base": t * base, "score": t * rest}
-
-    rare = found.where("hash is not null").select("row", "hash", "times").join(vocabulary, "hash")
-    more = map_columns(rare.select("row", "times", "n"), "row long, known long, base double, score double", score_rare).groupBy(
-        "row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "score")])
-    added = {c: F.col(c) + F.coalesce(f"more_{c.removeprefix('n_')}", F.lit(0)) for c in ("n_known", "base", "score")}
-    return found.where("hash is null").join(more, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", added["n_known"].alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        added["base"].alias("base_score"), added["score"].alias("score"))
+    chance = F.when(F.col("seen") > 0, F.col("seen") - less).otherwise(less * (distinct + 1)) / (tokens + less)
+    known = predict(phrases, vocabulary.withColumn("chance", chance))
+
+    key = F.xxhash64(*PHRASE).alias("phrase")
+    return (found.select("row", "doc_id", "held_out", key).join(known.select(key, "seen", "chance"), "phrase")
+            .groupBy("row", "doc_id", "held_out").agg(
+                F.count(F.lit(1)).alias("n_tokens"), F.count(F.when(F.col("seen") > 0, 1)).alias("n_known"),
+                F.lit(tokens).cast("long").alias("train_tokens"),
+                F.sum(F.log10((F.col("seen") + 1) / (tokens + distinct + 1))).alias("base_score"),
+                F.sum(F.log10("chance")).alias("score")).drop("row"))
 
 
 def model_scores(spark: SparkSession, folder: str) -> DataFrame:
