@@ -10,14 +10,14 @@ roles and class names, and what stands in an article is never removed as a
 repetition.
 
 Defined cases: null or empty html gives an empty text; unclosed and crossed
-tags are closed where their parent ends; a host with few pages, or with the
-same content on all, is cleaned by presentation only.
+tags are closed where their parent ends; copies of a page count
+once; a host with few different pages is cleaned by presentation only.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -113,23 +113,33 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
     yield from block()
 
 
+def _digest(texts: Iterable[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(texts).encode("utf-8", "replace")) - 2**63
+
+
 def _branches(host: pa.Array, html: pa.Array) -> Iterator[dict]:
-    """The content of each branch that could repeat a template, one row per page and branch."""
-    rows, names, contents = [], [], []
+    """The content of each branch that could repeat a template, one row per page and branch.
+
+    ``page`` is a hash of all the page's content, by which copies are known.
+    """
+    rows, names, contents, copies = [], [], [], []
     for row, page in enumerate(html.to_pylist()):
         found: dict[str, list[str]] = {}
         for branch, in_article, text in blocks(page):
             found.setdefault("" if in_article else branch, []).append(text)
+        whole = _digest(f"{branch}\n{text}" for branch, texts in found.items() for text in texts)
         for branch, texts in found.items():
             rows.append(row)
             names.append(branch)
-            contents.append(xxhash.xxh3_64_intdigest("\n".join(texts).encode("utf-8", "replace")) - 2**63)
-    yield {"host": host.take(pa.array(rows, pa.int64())), "branch": names, "content": contents}
+            contents.append(_digest(texts))
+            copies.append(whole)
+    yield {"host": host.take(pa.array(rows, pa.int64())), "page": copies, "branch": names, "content": contents}
 
 
 def template_branches(pages: DataFrame) -> DataFrame:
     """(host, branches): those whose content hardly changes between the pages of the host."""
-    seen = map_columns(pages.select("host", "html"), "host string, branch string, content long", _branches)
+    # Copies of a page are one page: what they share is no template.
+    seen = map_columns(pages.select("host", "html"), "host string, page long, branch string, content long", _branches).distinct()
     # Equal contents are counted first, so that a host with very many pages is spread over all tasks.
     counts = seen.groupBy("host", "branch", "content").agg(F.count(F.lit(1)).alias("n"))
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
