@@ -6,9 +6,8 @@ Menus and lists have few anchors, so running text decides the fingerprint.  One
 word in eight, chosen by its hash, is an anchor as well, so that a text without
 common words has signatures too.
 
-A fingerprint keeps the number of signatures and up to ``KEPT`` of them, those
-with the smallest hashes.  Up to that number likeness is the exact Jaccard
-similarity of two signature sets; beyond it, an estimate from the kept ones.
+A fingerprint is the whole set of a text's signatures, and likeness is the
+Jaccard similarity of two such sets.
 
 Defined cases: a text too short for a signature is one signature by itself; a
 null text is an empty one; rows that repeat an id are ordered by their text's
@@ -31,7 +30,6 @@ from saleyard.llm.quality import STOP_WORDS
 from saleyard.llm.text import hash_words, mix, read_table, saved, text_or_empty, version_of
 
 CHAIN = 2
-KEPT = 200
 _PUNCTUATION = b".,;:!?\"'()[]"
 _COMMON = np.sort(hash_words(sorted({w.encode() for words in STOP_WORDS.values() for w in words.split()})))
 
@@ -54,23 +52,15 @@ def signatures(text: str) -> np.ndarray:
     return np.unique((made >> np.uint64(32)).astype(np.uint32))
 
 
-def fingerprint(text: str) -> tuple[int, np.ndarray]:
-    found = signatures(text)
-    return len(found), found[:KEPT]
+def written(mark: np.ndarray) -> str:
+    """A fingerprint as text: the number of signatures, then all of them."""
+    return f"{len(mark)}:{base64.b64encode(mark.astype('<u4').tobytes()).decode()}"
 
 
-def written(mark: tuple[int, np.ndarray]) -> str:
-    """A fingerprint as text: the number of signatures, then the kept ones."""
-    return f"{mark[0]}:{base64.b64encode(mark[1].astype('<u4').tobytes()).decode()}"
-
-
-def likeness(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> float:
+def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two signature sets, from 0 to 1."""
-    union = np.union1d(a[1], b[1])
-    for size, kept in (a, b):
-        if size > KEPT:  # beyond its last kept signature nothing is known of this set
-            union = union[union <= kept[-1]]
-    return float(np.isin(union, np.intersect1d(a[1], b[1])).mean())
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / (len(a) + len(b) - both)
 
 
 def edited(text: str, following: str) -> str:
@@ -86,7 +76,7 @@ _EDGE = _MARKED + ", part int, first string, last string"
 
 def _compare(doc_id: int | None, text: str, mark, following: str, next_mark) -> dict:
     new = edited(text, following)
-    new_mark = fingerprint(new)
+    new_mark = signatures(new)
     return {"doc_id": doc_id, "n_chars": len(text), "edited_sha256": hashlib.sha256(new.encode("utf-8")).hexdigest(),
             "fingerprint": written(mark), "edited_fingerprint": written(new_mark),
             "near_edited": likeness(mark, new_mark), "near_next": likeness(mark, next_mark)}
@@ -105,7 +95,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, 500):
             done = []
             for doc_id, text, part in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                mark = fingerprint(text)
+                mark = signatures(text)
                 if before is None:
                     first = text
                 else:
@@ -118,7 +108,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _last_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_compare(doc_id, text, fingerprint(text), following, fingerprint(following))
+        rows = [_compare(doc_id, text, signatures(text), following, signatures(following))
                 for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns))]
         yield _rows(rows).select([f.split()[0] for f in _MARKED.split(", ")])
 
