@@ -47,7 +47,7 @@ BASE_RULES = (
 RULES = (
     Rule("word length", "try_divide(word_chars, n_words)", low=2, high=16),
     Rule("few symbols", "try_divide(n_symbols, n_words)", high=0.25),
-    Rule("prose has stop words", "try_divide(n_stop_words, n_words)", low=0.04),
+    Rule("prose has stop words", "if(has_stop_list, try_divide(n_stop_words, n_words), 1)", low=0.04),
     Rule("few repeated lines", "try_divide(n_dup_lines, n_lines)", high=0.5),
 )
 
@@ -75,13 +75,18 @@ def _with(table: DataFrame, **columns: Column) -> DataFrame:
 def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``row`` (the input row as a struct) with the counts of its whole text.
 
+    ``has_stop_list`` tells whether the text's ``lang`` is one of ``STOP_WORDS``;
+    texts in other languages, or in none that is given, aren't judged by stop words.
+
     ``n_repeat_words`` counts the words inside three-word phrases that the
     text holds at least twice.  Phrases are compared by 64-bit hashes within
     one text.  Sorting (hash, position) pairs brings equal phrases together,
     so the work per document is n log n however repetitive it is.
     """
     stop_words = sorted({w for words in STOP_WORDS.values() for w in words.split()})
-    table = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
+    listed = F.lower(F.substring_index(F.translate(lang, "_", "-"), "-", 1)).isin(list(STOP_WORDS))
+    table = docs.select(F.coalesce(listed, F.lit(False)).alias("has_stop_list"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         text_or_empty(F.col(f"`{text_col}`")).alias("body"))
     table = _with(table, words=F.filter(F.split("body", WORD_BREAK), lambda w: w != ""),
                   lines=F.filter(F.split("body", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""))
@@ -101,7 +106,7 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
                  n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
                  n_repeat_words=covered.cast("long"),
                  n_stop_words=F.size(F.filter("words", lambda w: w.isin(stop_words))).cast("long")).select(
-        "row", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
+        "row", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words", "has_stop_list")
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
