@@ -203,29 +203,24 @@ def join_key_table(sales: DataFrame, table: DataFrame, columns: list[str]) -> Da
 
 
 def geocode_cascade(aliased: DataFrame, gazetteer: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                    state: str = DEFAULT_STATE, materialize_input: bool = True) -> DataFrame:
+                    state: str = DEFAULT_STATE, places: DataFrame | None = None) -> DataFrame:
     """Aliased sales with latitude, longitude and geocode_method from the exact, fuzzy and centroid tiers.
 
     The locality stays the aliased one, never the fuzzy fix.  Row count equals the input.
-    The sales are read twice, for their distinct keys and for the join back;
-    unless they are a stored table (``materialize_input=False``) they are
-    checkpointed first, so the parse and dedupe behind them run once.
+    ``places`` holds at least the sales' (locality, postcode) keys.  Without it they are
+    listed from the sales, which are then read twice: pass a stored table.
     """
-    if materialize_input:
-        aliased = materialize(aliased)
-    table = key_table(aliased, gazetteer, threshold, state)
+    table = key_table(aliased if places is None else places, gazetteer, threshold, state)
     return join_key_table(aliased, table, ["latitude", "longitude", "geocode_method"])
 
 
 def geocode_fuzzy(aliased: DataFrame, gazetteer: DataFrame, threshold: float = DEFAULT_THRESHOLD,
-                  state: str = DEFAULT_STATE, materialize_input: bool = True) -> DataFrame:
+                  state: str = DEFAULT_STATE, places: DataFrame | None = None) -> DataFrame:
     """Coordinates by exact name, else by the best fuzzy name in the postcode; adds matched_place.
 
-    ``materialize_input`` as in ``geocode_cascade``.
+    ``places`` as in ``geocode_cascade``.
     """
-    if materialize_input:
-        aliased = materialize(aliased)
-    table = key_table(aliased, gazetteer, threshold, state).select(
+    table = key_table(aliased if places is None else places, gazetteer, threshold, state).select(
         "locality", "postcode", "matched_place",
         F.coalesce("exact_lat", "fuzzy_lat").alias("latitude"),
         F.coalesce("exact_lon", "fuzzy_lon").alias("longitude"))

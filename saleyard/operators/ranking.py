@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleyard.operators.joins import checked_broadcast
-from saleyard.session import checkpoint_dir
+from saleyard.session import checkpoint_dir, materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
@@ -67,11 +67,12 @@ def exact_medians(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ranked = distributed_rank(vals, order, "_rank")
     bounds = ranked.groupBy(*group_cols).agg(F.min("_rank").alias("_start"),
                                              F.count(F.lit(1)).alias("_n"))
-    wanted = bounds.select(
+    # Stored, as measuring their size and joining them would each run the aggregate.
+    wanted = materialize(bounds.select(
         *group_cols,
         F.explode(F.array_distinct(F.array(
             (F.col("_start") + F.floor((F.col("_n") - 1) / 2)).cast("bigint"),
-            (F.col("_start") + F.floor(F.col("_n") / 2)).cast("bigint")))).alias("_rank"))
+            (F.col("_start") + F.floor(F.col("_n") / 2)).cast("bigint")))).alias("_rank")))
     # Two rows a group at most: while that is small, the ranking itself needn't move again.
     picked = ranked.select("_rank", value_col).join(checked_broadcast(wanted), "_rank")
     return picked.groupBy(*group_cols).agg(F.avg(value_col).alias(out_col))

@@ -29,7 +29,6 @@ from saleyard.functions import (
 )
 from saleyard.operators import geocode as geo
 from saleyard.operators import metrics, model, quality
-from saleyard.operators.aliases import apply_aliases as alias_join
 from saleyard.operators.dedupe import (
     DEDUPE_COLUMNS,
     dedupe_by_composite as composite_rule,
@@ -41,6 +40,7 @@ from saleyard.operators.parse import line_quarantine as quarantine_lines
 from saleyard.operators.ranking import distributed_rank
 from saleyard.plans import clean as clean_plan
 from saleyard.plans import geocoded as geocoded_plan
+from saleyard.plans import tables
 from saleyard.plans.inputs import SalesInputs
 from saleyard.session import run_folder
 from saleyard.sources import archives as archive_source
@@ -52,26 +52,10 @@ KEY = ["source_file", "line_no"]
 GAZETTEER_COLUMNS = ["postcode", "place_name", "state_name", "state_code", "latitude", "longitude", "accuracy"]
 
 
-def _publish(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    """Write a table, make it the current copy under its name and read it back."""
-    path = run_folder(spark, name)
-    stored = clean_plan.publish(table, path)
-    registry.record(spark, name, path)
-    return stored
-
-
 def _inputs(spark: SparkSession, folder: str) -> SalesInputs:
     return SalesInputs(spark, folder)
 
 
-def _clean(inp: SalesInputs) -> DataFrame:
-    return clean_plan.clean_sales(inp.parsed())
-
-
-def _aliased(inp: SalesInputs) -> DataFrame:
-    return alias_join(_clean(inp), inp.aliases)
-
-
 # Lines and parsing -----------------------------------------------------------
 
 def sale_line_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,13 +190,13 @@ def dedupe_per_row(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The clean sales table, written (replacing the previous one) and read back."""
-    clean = _clean(_inputs(spark, folder))
-    return _publish(spark, clean, "clean_sales").select(*clean_plan.CLEAN_COLUMNS)
+    clean = tables.clean(_inputs(spark, folder))
+    return tables.published(spark, clean, "clean_sales").select(*clean_plan.CLEAN_COLUMNS)
 
 
 def sort_sales(spark: SparkSession, folder: str) -> DataFrame:
     """1-based rank of each clean sale in the published order (dealing, date, price, nulls last)."""
-    clean = _clean(_inputs(spark, folder))
+    clean = tables.clean(_inputs(spark, folder))
     order = [F.col(c).asc_nulls_last() for c in ("dealing_number", "contract_date", "purchase_price")]
     order += [F.col("source_file").asc(), F.col("line_no").asc()]
     keys = clean.select("dealing_number", "contract_date", "purchase_price", *KEY)
@@ -255,8 +239,8 @@ def candidate_pools(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales with canonical localities; the aliased table is written and read back."""
-    aliased = _aliased(_inputs(spark, folder))
-    stored = _publish(spark, aliased, "aliased_sales")
+    aliased = tables.aliased(_inputs(spark, folder))
+    stored = tables.published(spark, aliased, "aliased_sales")
     return stored.select(*KEY, "locality", "postcode", "address", "region", "property_id", "dealing_number")
 
 
@@ -276,36 +260,36 @@ def geocode_all_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_keys(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return geo.unmatched_keys(_aliased(inp), inp.gazetteer).select("locality", "postcode", "sales")
+    return geo.unmatched_keys(tables.aliased(inp), inp.gazetteer).select("locality", "postcode", "sales")
 
 
 def fuzzy_candidates(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    misses = geo.unmatched_keys(_aliased(inp), inp.gazetteer)
+    misses = geo.unmatched_keys(tables.aliased(inp), inp.gazetteer)
     return geo.fuzzy_candidates(misses, inp.gazetteer)
 
 
 def best_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    misses = geo.unmatched_keys(_aliased(inp), inp.gazetteer)
+    misses = geo.unmatched_keys(tables.aliased(inp), inp.gazetteer)
     return geo.best_fuzzy_match(geo.fuzzy_candidates(misses, inp.gazetteer))
 
 
 def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Localities no name tier can place, with their closest same-postcode name, most sales first."""
     inp = _inputs(spark, folder)
-    return geo.alias_suggestions(_aliased(inp), inp.gazetteer)
+    return geo.alias_suggestions(tables.aliased(inp), inp.gazetteer)
 
 
 def geocode_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return geo.geocode_fuzzy(_aliased(inp), inp.gazetteer).select(
+    return geo.geocode_fuzzy(tables.aliased(inp), inp.gazetteer, places=tables.places(inp)).select(
         *KEY, "locality", "postcode", "matched_place", "latitude", "longitude")
 
 
 def centroid_fallback(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    fuzzy = geo.geocode_fuzzy(_aliased(inp), inp.gazetteer)
+    fuzzy = geo.geocode_fuzzy(tables.aliased(inp), inp.gazetteer, places=tables.places(inp))
     return geo.centroid_fallback(fuzzy, inp.gazetteer).select(
         *KEY, "postcode", "latitude", "longitude", "from_centroid")
 
@@ -313,7 +297,7 @@ def centroid_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def geocoded_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The exact-geocoded published table, written with its match rate gathered during the write."""
     inp = _inputs(spark, folder)
-    geocoded = geocoded_plan.geocoded_sales(_clean(inp), inp.aliases, inp.gazetteer)
+    geocoded = geocoded_plan.geocoded_sales(tables.clean(inp), inp.aliases, inp.gazetteer)
     path = run_folder(spark, "geocoded_sales")
     stored, rate = geocoded_plan.publish_with_rate(geocoded, path)
     registry.record(spark, "geocoded_sales", path, rate)
@@ -322,16 +306,12 @@ def geocoded_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_rate(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return geocoded_plan.match_rate(geocoded_plan.geocoded_sales(_clean(inp), inp.aliases, inp.gazetteer))
-
-
-def _cascade(inp: SalesInputs) -> DataFrame:
-    return geocoded_plan.geocode_cascade(_clean(inp), inp.aliases, inp.gazetteer)
+    return geocoded_plan.match_rate(geocoded_plan.geocoded_sales(tables.clean(inp), inp.aliases, inp.gazetteer))
 
 
 def geocode_cascade(spark: SparkSession, folder: str) -> DataFrame:
     """The three-tier geocoded table, written (replacing the previous one) and read back."""
-    stored = _publish(spark, _cascade(_inputs(spark, folder)), "geocode_cascade")
+    stored = tables.published(spark, tables.cascade(_inputs(spark, folder)), "geocode_cascade")
     return stored.select(*KEY, "locality", "postcode", "property_id", "dealing_number", "purchase_price",
                          "contract_date", "region", "month", "latitude", "longitude", "geocode_method")
 
@@ -339,46 +319,49 @@ def geocode_cascade(spark: SparkSession, folder: str) -> DataFrame:
 def match_rate_by_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage of the clean sales before aliases, after aliases, after fuzzy and after centroids."""
     inp = _inputs(spark, folder)
-    return geocoded_plan.match_rate_by_stage(_clean(inp), inp.aliases, inp.gazetteer)
+    return geocoded_plan.match_rate_by_stage(tables.clean(inp), inp.aliases, inp.gazetteer)
 
 
 def coverage_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Pass / warn / fail grade of the cascade's coordinate coverage."""
+    """Pass / warn / fail grade of the cascade's coordinate coverage.  The grade is stored; 'fail' then stops the run."""
     inp = _inputs(spark, folder)
-    places = geocoded_plan.sales_per_place(_clean(inp))
-    return quality.coverage_gate(geocoded_plan.geocode_cascade(places, inp.aliases, inp.gazetteer), "sales")
+    places = geocoded_plan.sales_per_place(tables.clean(inp))
+    gate = quality.coverage_gate(geocoded_plan.geocode_cascade(places, inp.aliases, inp.gazetteer), "sales")
+    stored = tables.published(spark, gate, "coverage_gate")
+    quality.enforce_coverage(stored)
+    return stored
 
 
 # Star schema ------------------------------------------------------------------
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return model.dim_location(_aliased(_inputs(spark, folder)))
+    return model.dim_location(tables.aliased(_inputs(spark, folder)))
 
 
 def dim_geocode(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return model.dim_geocode(geo.key_table(_aliased(inp), inp.gazetteer))
+    return model.dim_geocode(geo.key_table(tables.aliased(inp), inp.gazetteer))
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return model.dim_date(_clean(_inputs(spark, folder)))
+    return model.dim_date(tables.clean(_inputs(spark, folder)))
 
 
 def dim_property(spark: SparkSession, folder: str) -> DataFrame:
-    return model.dim_property(_clean(_inputs(spark, folder)))
+    return model.dim_property(tables.clean(_inputs(spark, folder)))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The typed fact table, written and read back."""
-    fact = model.fact_sales(_cascade(_inputs(spark, folder)))
-    stored = _publish(spark, fact, "fact_sales")
+    fact = model.fact_sales(tables.cascade(_inputs(spark, folder)))
+    stored = tables.published(spark, fact, "fact_sales")
     return stored.select(*KEY, "property_id", "dealing_number", "locality", "postcode", "purchase_price",
                          "contract_date", "region", "month", "latitude", "longitude", "geocode_method")
 
 
 def partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table stored in year / region folders, read back."""
-    fact = model.fact_sales(_cascade(_inputs(spark, folder)))
+    fact = model.fact_sales(tables.cascade(_inputs(spark, folder)))
     path = run_folder(spark, "partitioned_fact")
     stored = model.write_partitioned_fact(fact, path)
     registry.record(spark, "partitioned_fact", path)
@@ -388,22 +371,22 @@ def partitioned_fact(spark: SparkSession, folder: str) -> DataFrame:
 # Reports ----------------------------------------------------------------------
 
 def sales_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.sales_metrics(_clean(_inputs(spark, folder)))
+    return metrics.sales_metrics(tables.clean(_inputs(spark, folder)))
 
 
 def sales_metrics_by_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Sale count, median and mean price and unit price by region, locality, year, month, strata flag
     and nature of property, each slicing as its own (slice, value) rows."""
-    return metrics.sales_metrics_by_slice(_clean(_inputs(spark, folder)))
+    return metrics.sales_metrics_by_slice(tables.clean(_inputs(spark, folder)))
 
 
 def price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Month-on-month and year-on-year change of the median price per region."""
-    return metrics.price_trend(metrics.sales_metrics(_clean(_inputs(spark, folder))))
+    return metrics.price_trend(metrics.sales_metrics(tables.clean(_inputs(spark, folder))))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.approx_price_quantiles(_clean(_inputs(spark, folder)))
+    return metrics.approx_price_quantiles(tables.clean(_inputs(spark, folder)))
 
 
 def approx_distinct_properties(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,8 +397,7 @@ def approx_distinct_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 def required_columns(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    tables = {t: inp.table(t) for t in quality.REQUIRED_COLUMNS}
-    return quality.required_columns_report(spark, tables)
+    return quality.required_columns_report(spark, {t: inp.table(t) for t in quality.REQUIRED_COLUMNS})
 
 
 def duplicate_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -438,7 +420,7 @@ def duplicate_kinds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.business_rules(_clean(_inputs(spark, folder)))
+    return quality.business_rules(tables.clean(_inputs(spark, folder)))
 
 
 # Sinks ------------------------------------------------------------------------
@@ -447,14 +429,14 @@ def staging_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed sales written as one staging output per weekly file, read back."""
     inp = _inputs(spark, folder)
     path = run_folder(spark, "staging")
-    sinks.write_staging(inp.parsed(), inp.all_lines(), path)
+    sinks.write_staging(inp.all_lines(), path)
     return sinks.read_staging(spark, path).select(
         *KEY, "property_id", "dealing_number", "purchase_price", "contract_date", "locality", "postcode")
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The clean sales exported as delimited text with a header, read back as text."""
-    clean = _clean(_inputs(spark, folder))
+    clean = tables.clean(_inputs(spark, folder))
     path = run_folder(spark, "clean_sales_csv")
     stored, written = sinks.export_csv(clean, path)
     registry.record(spark, "clean_sales_csv", path, {"rows": written})
@@ -462,6 +444,18 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
                          "contract_date", "region", "month")
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly files and archives staged in batches by arrival until none is left, read back.
+
+    A store kept between runs takes up only what it hasn't processed yet.
+    """
+    from saleyard.streaming.incremental import StagingStore
+    inp = _inputs(spark, folder)
+    store = StagingStore(spark, run_folder(spark, "incremental_staging"))
+    store.catch_up(inp.lines, inp.archives)
+    return store.staged().select(*KEY, "property_id", "dealing_number", "purchase_price", "contract_date")
+
+
 def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the clean, geocoded and cascade tables from all inputs; returns the published tables' summary."""
     from saleyard.plans.refresh import weekly_refresh as refresh

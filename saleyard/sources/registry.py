@@ -2,7 +2,8 @@
 
 Every run writes to a folder of its own, so readers of an earlier copy are never
 disturbed.  Recording the folder is what replaces the table: ``current`` always
-reads the latest recorded copy.
+reads the latest recorded copy.  Tables that belong together are recorded as one
+file, so that readers find all of them replaced, or none.
 """
 
 from __future__ import annotations
@@ -16,15 +17,21 @@ SCHEMA = "table string, path string, published_at timestamp, report map<string,
 
 
 def _place(spark: SparkSession) -> str:
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/published_tables"
+    """Beside the sessions' own folders: Spark adds a new one to the checkpoint folder in each session."""
+    return f"{checkpoint_dir(spark).rstrip('/').rsplit('/', 1)[0]}/published_tables"
 
 
 def record(spark: SparkSession, table: str, path: str, report: dict[str, float | None] | None = None) -> None:
     """Make ``path`` the current copy of ``table`` and keep the figures its run reported."""
-    figures = {str(k): float(v) for k, v in (report or {}).items() if v is not None}
-    row = spark.createDataFrame([(table, path, None, figures)], SCHEMA).withColumn("published_at", F.current_timestamp())
-    row.coalesce(1).write.mode("append").parquet(_place(spark))
+    record_together(spark, {table: (path, report)})
+
+
+def record_together(spark: SparkSession, tables: dict[str, tuple[str, dict[str, float | None] | None]]) -> None:
+    """Make each path the current copy of its table, all at the same moment."""
+    rows = [(table, path, None, {str(k): float(v) for k, v in (report or {}).items() if v is not None})
+            for table, (path, report) in tables.items()]
+    (spark.createDataFrame(rows, SCHEMA).withColumn("published_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(_place(spark)))
 
 
 def published(spark: SparkSession) -> DataFrame:
@@ -32,9 +39,16 @@ def published(spark: SparkSession) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(_place(spark))
 
 
+def current_together(spark: SparkSession, *tables: str) -> list[DataFrame]:
+    """The latest published copies of several Parquet tables, as they were at one moment."""
+    last = dict(published(spark).where(F.col("table").isin(*tables)).groupBy("table")
+                .agg(F.max_by("path", "published_at")).collect())
+    missing = [t for t in tables if t not in last]
+    if missing:
+        raise LookupError(f"no run has published {', '.join(missing)}")
+    return [spark.read.parquet(last[t]) for t in tables]
+
+
 def current(spark: SparkSession, table: str) -> DataFrame:
     """The latest published copy of a Parquet table."""
-    last = published(spark).where(F.col("table") == table).agg(F.max_by("path", "published_at")).first()[0]
-    if last is None:
-        raise LookupError(f"no run has published {table}")
-    return spark.read.parquet(last)
+    return current_together(spark, table)[0]

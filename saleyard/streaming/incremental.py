@@ -136,6 +136,16 @@ class StagingStore:
          .coalesce(1).write.mode("overwrite").parquet(f"{self.ledger_path}/{batch_id}"))
         return RunResult(batch_id, n, True)
 
+    def catch_up(self, lines: DataFrame, archives: DataFrame, max_units: int | None = None) -> int:
+        """Run until nothing is pending, ``max_units`` files and archives at a time; returns how many were processed.
+
+        Stopped at any moment and called again, it goes on where the last commit left off.
+        """
+        done = 0
+        while (result := self.run(lines, archives, max_units=max_units)).units:
+            done += result.units
+        return done
+
     def staged(self) -> DataFrame:
         """Committed staging rows with superseded archive members left out."""
         batch_ids = checked_broadcast(self.ledger().select("batch_id").distinct())

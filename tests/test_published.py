@@ -19,6 +19,7 @@ from saleyard.plans import geocoded
 from saleyard.plans.clean import clean_sales
 from saleyard.plans.inputs import DeliveredFiles, SalesInputs
 from saleyard.plans.refresh import weekly_refresh
+from saleyard.sources import registry
 from saleyard.sources.lookups import MissingColumnsError
 
 
@@ -107,8 +108,25 @@ def test_refresh_from_delivered_files(spark, scratch):
     found = weekly_refresh(inputs, f"{scratch}/tables", enforce=False)
     assert {tuple(r) for r in found.collect()} == {
         ("clean_sales", 9, None), ("aliased_sales", 9, None), ("geocoded_sales", 9, 4), ("geocode_cascade", 9, 7)}
+    names = ("clean_sales", "aliased_sales", "geocoded_sales", "geocode_cascade")
+    files = [t.inputFiles()[0] for t in registry.current_together(spark, *names)]
+    assert all(f"{scratch}/tables/{n}/" in f for n, f in zip(names, files))
     with pytest.raises(CoverageGateError):
-        weekly_refresh(inputs, f"{scratch}/tables")
+        weekly_refresh(inputs, f"{scratch}/worse")
+    assert [t.inputFiles()[0] for t in registry.current_together(spark, *names)] == files
+
+
+def test_published_tables_outlive_their_session(spark, scratch):
+    context = spark.sparkContext
+    before = context.getCheckpointDir()
+    context.setCheckpointDir(f"{scratch}/shared")
+    try:
+        spark.range(3).write.parquet(f"{scratch}/t")
+        registry.record(spark, "numbers", f"{scratch}/t")
+        context.setCheckpointDir(f"{scratch}/shared")  # as a later session does
+        assert registry.current(spark, "numbers").count() == 3
+    finally:
+        context._jsc.sc().setCheckpointDir(before.rsplit("/", 1)[0])
 
 
 def test_a_missing_column_stops_a_job_at_once(spark, scratch):
