@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saleyard.session import materialize
+
 DEALING = "dealing_number"
 COMPOSITE = ("property_id", "contract_date", "purchase_price")
 DEDUPE_COLUMNS = ("source_file", "line_no", "dealing_number", "property_id",
@@ -28,12 +30,13 @@ def asc_nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def keep_first(df: DataFrame, group: Sequence[Column], order: Sequence[Column],
-               largest: bool = False, count_col: str | None = None) -> DataFrame:
+def keep_first(df: DataFrame, group: Sequence[Column], order: Sequence[Column], largest: bool = False,
+               count_col: str | None = None, also: dict[str, Column] | None = None) -> DataFrame:
     """One row per ``group`` value: the row whose ``order`` struct is smallest (or largest).
 
     Null group values form a group of their own, as in ``GROUP BY``.  With
-    ``count_col`` the group's row count is added under that name.
+    ``count_col`` the group's row count is added under that name, and ``also``
+    names other aggregates over the group's rows to add.
     """
     names = df.columns
     packed = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)],
@@ -43,6 +46,9 @@ def keep_first(df: DataFrame, group: Sequence[Column], order: Sequence[Column],
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     extra = [count_col] if count_col else []
+    for name, aggregate in (also or {}).items():
+        aggs.append(aggregate.alias(name))
+        extra.append(name)
     return (df.groupBy(*[g.alias(f"g{i}") for i, g in enumerate(group)])
             .agg(*aggs)
             .select(*[F.col(f"best.row.{n}").alias(n) for n in names], *extra))
@@ -89,13 +95,32 @@ def per_row_group() -> list[Column]:
     return [F.col(DEALING), *[F.when(missing, F.col(c)) for c in COMPOSITE]]
 
 
-def dedupe_per_row(sales: DataFrame) -> DataFrame:
+def dedupe_per_row(sales: DataFrame, also: dict[str, Column] | None = None) -> DataFrame:
     """Dedupe by dealing number where a row has one, else by property, contract date and price.
 
     In every group the earliest contract date wins, then the lowest price
-    (nulls last in both), then the first position.  Idempotent.
+    (nulls last in both), then the first position.  Idempotent.  ``also`` names
+    aggregates over all rows of a sale to add to the one that is kept.
+    """
+    return keep_first(sales, per_row_group(), _earliest_cheapest(), also=also)
+
+
+def dealing_properties(sales: DataFrame) -> DataFrame:
+    """One row per dealing and property, with the number of properties in the dealing.
+
+    ``in_clean_sales`` marks the property whose row stands for the whole dealing in the clean sales.
+    Rows are first reduced to one per dealing and property, so a dealing that is sent very often costs no more.
     """
-    return keep_first(sales, per_row_group(), _earliest_cheapest())
+    order = _earliest_cheapest()
+    named = sales.where(F.col(DEALING).isNotNull()).select(
+        DEALING, "property_id", "address", "postcode", "area_sqm", "contract_date", "purchase_price", "source_file", "line_no")
+    first = materialize(keep_first(named, [F.col(DEALING), F.col("property_id")], order))
+    dealings = first.groupBy(F.col(DEALING).alias("_dealing")).agg(
+        F.min(F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)], "property_id")).alias("kept"), F.count("property_id").alias("properties"))
+    return (first.where(F.col("property_id").isNotNull()).join(dealings, F.col(DEALING) == F.col("_dealing"))
+            .select(DEALING, "property_id", "address", "postcode", "area_sqm", "contract_date",
+                    F.col("purchase_price").alias("dealing_price"), "properties",
+                    F.col("kept.property_id").eqNullSafe(F.col("property_id")).alias("in_clean_sales")))
 
 
 DEDUPE_MODES = {

@@ -16,7 +16,8 @@ DEFAULT_DIMS = ("region", "month")
 ROW_KEY = ("source_file", "line_no")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, dims: Sequence[str]) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Left join on ``dims``, null matching null."""
     renamed = right.select(*[F.col(d).alias(f"_r_{d}") for d in dims],
                            *[c for c in right.columns if c not in dims])
     cond = None
@@ -51,7 +52,7 @@ def sales_metrics(clean: DataFrame, dims: Sequence[str] = DEFAULT_DIMS) -> DataF
                .groupBy(*dims).agg(
                    F.max(F.when(F.col("metric") == "price", F.col("median"))).alias("median_price"),
                    F.max(F.when(F.col("metric") == "ppsqm", F.col("median"))).alias("median_ppsqm")))
-    out = _null_safe_join(counts, medians, dims)
+    out = null_safe_join(counts, medians, dims)
     return out.select(*dims, "sales", "median_price", "mean_price", "median_ppsqm", "mean_ppsqm")
 
 

@@ -22,19 +22,19 @@ CLEAN_COLUMNS = (
 )
 
 
-def enrich(sales: DataFrame, rules=NSW_REGION_RULES) -> DataFrame:
+def enrich(sales: DataFrame, rules=NSW_REGION_RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add region (from the raw postcode), contract year and month, and price per m².
 
     The locality is already title-cased and stripped by parsing, and doing so
-    again would change nothing, so it is carried as it is.
+    again would change nothing, so it is carried as it is, and so are the columns named in ``carry``.
     """
     return sales.select(
         *[c for c in sales.columns if c in CLEAN_COLUMNS],
         classify_region("postcode", rules).alias("region"),
         contract_year("contract_date").alias("year"),
         contract_month("contract_date").alias("month"),
-        price_per_sqm("purchase_price", "area_sqm").alias("price_per_sqm"),
-    ).select(*CLEAN_COLUMNS)
+        price_per_sqm("purchase_price", "area_sqm").alias("price_per_sqm"), *carry,
+    ).select(*CLEAN_COLUMNS, *carry)
 
 
 def clean_sales(parsed: DataFrame, mode: str = "per_row", rules=NSW_REGION_RULES) -> DataFrame:

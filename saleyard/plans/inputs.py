@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saleyard.operators.parse import parse_sales
 from saleyard.operators.quality import REQUIRED_COLUMNS
-from saleyard.sources.archives import read_zip_files
+from saleyard.sources.archives import archive_lines, read_zip_files
 from saleyard.sources.lines import read_dat_files, read_table, sale_line_scan, spread
 from saleyard.sources.lookups import alias_scan, gazetteer_scan, normalize_headers, read_csv_text, require_columns
 
@@ -56,6 +57,13 @@ class SalesInputs:
         """Typed staging rows of every sale line, plain and archived."""
         return parse_sales(self.all_lines())
 
+    def dated_lines(self) -> DataFrame:
+        """All lines with the time at which their file, or its archive, was received."""
+        packed = self.archives.select("archive_name", F.col("received_at").alias("archived_at"))
+        dated = archive_lines(self.archives).join(packed, "archive_name").select("source_file", "line_no", "value",
+                                                                                  F.col("archived_at").alias("received_at"))
+        return self.lines.select("source_file", "line_no", "value", "received_at").unionByName(dated)
+
     def plain_fields(self) -> DataFrame:
         """Positional fields of the plain weekly files' sale lines."""
         from saleyard.operators.parse import positional_fields, sale_record_filter

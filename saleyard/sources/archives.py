@@ -132,15 +132,21 @@ def split_lines(text_col: str = "text") -> F.Column:
     return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(body, LINE_BREAK, -1))
 
 
+def member_lines(members: DataFrame) -> DataFrame:
+    """The numbered lines of members (archive_name, source_file, text)."""
+    return (members.select("archive_name", "source_file", F.posexplode(split_lines("text")).alias("pos", "value"))
+            .select("archive_name", "source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
+
+
+def all_members(archives: DataFrame) -> DataFrame:
+    """The text of every copy of every weekly member."""
+    return archives.select("archive_name", "content").mapInPandas(_member_rows, MEMBER_SCHEMA)
+
+
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Lines of the top-level DAT members, the last archive by name winning each member name.
 
     Columns: archive_name, source_file, line_no (1-based), value.  Members are
     decoded as UTF-8 with undecodable bytes dropped.
     """
-    members = archives.select("archive_name", "content").mapInPandas(_member_rows, MEMBER_SCHEMA)
-    kept = members.join(winning_members(archives), ["archive_name", "source_file"], "left_semi")
-    return (kept.select("archive_name", "source_file",
-                        F.posexplode(split_lines("text")).alias("pos", "value"))
-            .select("archive_name", "source_file",
-                    (F.col("pos") + 1).cast("int").alias("line_no"), "value"))
+    return member_lines(all_members(archives).join(winning_members(archives), ["archive_name", "source_file"], "left_semi"))
