@@ -51,3 +51,45 @@ def test_dealings_and_their_properties(spark):
         number[dealing] += 1
     expected = {(*key, r.address, r.postcode, r.area_sqm, r.contract_date, r.purchase_price, number[key[0]], key in kept) for key, (_, r) in best.items()}
     assert {tuple(r) for r in deliveries.dealing_properties(spark, data_dir("odd")).collect()} == expected
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_history_gives_the_sales_of_any_time(spark, folder):
+    from pyspark.sql import functions as F
+
+    from saleyard.operators.parse import parse_sales
+    from saleyard.plans.clean import clean_sales
+    from saleyard.sources import registry
+    from saleyard.sources.lines import sale_line_scan
+    inputs = SalesInputs(spark, data_dir(folder))
+    found = deliveries.sales_history(spark, data_dir(folder))
+    assert found.groupBy("source_file", "line_no", "valid_from").count().where("count > 1").count() == 0
+    history = registry.current(spark, "sales_history").cache()
+    last = sorted(r[0] for r in inputs.archives.select("received_at").distinct().collect())
+    for moment in (dt.datetime(2021, 6, 1), dt.datetime(2023, 3, 9, 12), last[0], last[-2], None):
+        known = (F.col("received_at") <= F.lit(moment)) if moment else F.lit(True)
+        expected = clean_sales(parse_sales(sale_line_scan(inputs.lines.where(known), inputs.archives.where(known))))
+        valid = (F.col("valid_from") <= F.lit(moment)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))) if moment else F.col("valid_to").isNull()
+        assert sorted(map(repr, map(tuple, history.where(valid).select(expected.columns).collect()))) == sorted(map(repr, map(tuple, expected.collect())))
+
+
+def test_repaired_places(spark):
+    from saleyard.operators import repair
+    from saleyard.sources.lookups import gazetteer_scan
+    gazetteer = gazetteer_scan(spark.createDataFrame(
+        [("2000", "Sydney", "NSW", -33.0, 151.0), ("2300", "Newcastle", "NSW", -32.0, 151.5), ("2301", "Newcastle", "NSW", -32.1, 151.6),
+         ("2400", "Moree", "NSW", -29.0, 149.0), ("3000", "Melbourne", "VIC", -37.0, 145.0)],
+        "postcode string, place_name string, state_code string, latitude double, longitude double"))
+    rows = [("Sydney", "2000", "p1", "d1", "exact"), ("Newcastle", "2300", "p2", "d2", "exact"), ("Moree", "2400", "p2", "d3", "exact"),
+            ("Newcastle", "2301", "p3", "d2", "exact"),
+            (None, None, "p1", "d9", None), ("Sydny", "2999", "p8", "d1", None), ("Newcastl", "2000", None, "d2", "postcode_centroid"),
+            ("Moree", "2300", "p2", "d3", None), ("Moree", None, None, "d3", None), ("Nowhere", "2000", None, None, "postcode_centroid"),
+            ("Melbourne", "3000", None, "d1", None)]
+    sales = spark.createDataFrame([("f", i, *r, None, None) for i, r in enumerate(rows)], "source_file string, line_no int, locality string, postcode string, "
+                                  "property_id string, district_code string, geocode_method string, latitude double, longitude double")
+    repairs = repair.find_places(sales, gazetteer)
+    found = {r.line_no: (r.basis, r.new_locality, r.new_postcode, r.latitude) for r in repairs.collect()}
+    assert found == {4: ("property", "Sydney", "2000", -33.0), 5: ("name", "Sydney", "2000", -33.0), 6: ("ambiguous", None, None, None),
+                     7: ("ambiguous", None, None, None), 8: ("name", "Moree", "2400", -29.0), 9: ("none", None, None, None)}
+    repaired = {r.line_no: (r.locality, r.postcode, r.geocode_method) for r in repair.apply_repairs(sales, repairs).collect()}
+    assert len(repaired) == 11 and repaired[4] == ("Sydney", "2000", "repaired_by_property") and repaired[9] == ("Nowhere", "2000", "postcode_centroid")
