@@ -7,6 +7,7 @@ deliveries, ``gazetteer`` the postcode and place reference and
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -70,6 +71,22 @@ class SalesInputs:
         return positional_fields(sale_record_filter(self.lines))
 
 
+@dataclass
+class InputsReceived(SalesInputs):
+    """The inputs as far as they were received before a moment, or from it on; lookups are whole."""
+
+    before: dt.datetime | None = None
+    since: dt.datetime | None = None
+
+    def table(self, name: str) -> DataFrame:
+        found = super().table(name)
+        if name not in ("dat_lines", "dat_archives"):
+            return found
+        if self.before:
+            found = found.where(F.col("received_at") < F.lit(self.before))
+        return found.where(F.col("received_at") >= F.lit(self.since)) if self.since else found
+
+
 class DeliveredFiles(SalesInputs):
     """The same inputs from a folder as it is delivered.
 

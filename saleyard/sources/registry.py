@@ -8,12 +8,13 @@ file, so that readers find all of them replaced, or none.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from saleyard.session import checkpoint_dir
+from saleyard.sources.layers import read_layers
 
-SCHEMA = "table string, path string, published_at timestamp, report map<string, double>"
+SCHEMA = "table string, path string, published_at timestamp, report map<string, double>, layers array<string>"
 
 
 def _place(spark: SparkSession) -> str:
@@ -26,10 +27,14 @@ def record(spark: SparkSession, table: str, path: str, report: dict[str, float |
     record_together(spark, {table: (path, report)})
 
 
-def record_together(spark: SparkSession, tables: dict[str, tuple[str, dict[str, float | None] | None]]) -> None:
-    """Make each path the current copy of its table, all at the same moment."""
-    rows = [(table, path, None, {str(k): float(v) for k, v in (report or {}).items() if v is not None})
-            for table, (path, report) in tables.items()]
+def record_together(spark: SparkSession, tables: dict[str, tuple[str, dict[str, float | None] | None]],
+                    over: dict[str, list[str]] | None = None) -> None:
+    """Make each path the current copy of its table, all at the same moment.
+
+    For tables in ``over`` the path holds changes to the layers listed there, oldest first (see ``sources.layers``).
+    """
+    rows = [(table, path, None, {str(k): float(v) for k, v in (report or {}).items() if v is not None},
+             [*over[table], path] if over and table in over else None) for table, (path, report) in tables.items()]
     (spark.createDataFrame(rows, SCHEMA).withColumn("published_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(_place(spark)))
 
@@ -39,14 +44,24 @@ def published(spark: SparkSession) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(_place(spark))
 
 
-def current_together(spark: SparkSession, *tables: str) -> list[DataFrame]:
-    """The latest published copies of several Parquet tables, as they were at one moment."""
-    last = dict(published(spark).where(F.col("table").isin(*tables)).groupBy("table")
-                .agg(F.max_by("path", "published_at")).collect())
+def _latest(spark: SparkSession, tables: tuple[str, ...]) -> dict[str, Row]:
+    last = {r.table: r.last for r in published(spark).where(F.col("table").isin(*tables)).groupBy("table")
+            .agg(F.max_by(F.struct("path", "layers"), "published_at").alias("last")).collect()}
     missing = [t for t in tables if t not in last]
     if missing:
         raise LookupError(f"no run has published {', '.join(missing)}")
-    return [spark.read.parquet(last[t]) for t in tables]
+    return last
+
+
+def current_layers(spark: SparkSession, *tables: str) -> dict[str, list[str]]:
+    """The layers of tables that are kept as such, as they are at one moment."""
+    return {t: r.layers for t, r in _latest(spark, tables).items()}
+
+
+def current_together(spark: SparkSession, *tables: str) -> list[DataFrame]:
+    """The latest published copies of several Parquet tables, as they were at one moment."""
+    last = _latest(spark, tables)
+    return [read_layers(spark, last[t].layers) if last[t].layers else spark.read.parquet(last[t].path) for t in tables]
 
 
 def current(spark: SparkSession, table: str) -> DataFrame:
