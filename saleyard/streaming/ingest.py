@@ -17,16 +17,27 @@ Each micro-batch's changed winners are appended to ``changes/batch=<id>``
 under the table folder; a replayed batch overwrites its own folder, so a
 restart from the checkpoint neither loses nor repeats rows.  The current
 table is the latest change per group.
+
+``compact`` folds the changes so far into one table with a row per sale, so that
+reading stays fast however long the stream has run.  The stream goes on meanwhile:
+its newer changes are read on top.  A compaction counts once its last step, a row in
+``compactions``, is written; stopped before that, it changes nothing.  Files that it
+replaces stay until the next one, for readers that have begun.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from saleyard.operators.dedupe import asc_nulls_last, per_row_group
 from saleyard.operators.parse import parse_sales
+from saleyard.session import materialize
 
 GROUP_COLUMNS = ("g_dealing", "g_property", "g_contract", "g_price")
 
@@ -43,6 +54,11 @@ def winners(stream_lines: DataFrame) -> DataFrame:
             .select(*GROUP_COLUMNS, *[F.col(f"best.row.{n}").alias(n) for n in names]))
 
 
+_written: set[str] = set()  # folders that this process has written: compaction deletes no others
+ROWS_PER_FILE = 1_000_000
+_COMPACTIONS = "upto bigint, path string"
+
+
 def _changes_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/changes"
 
@@ -54,6 +70,7 @@ def start(stream_lines: DataFrame, table_path: str, checkpoint_path: str,
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        _written.add(f"{changes}/batch={batch_id}")
 
     writer = (winners(stream_lines).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path).foreachBatch(write_batch))
@@ -62,13 +79,54 @@ def start(stream_lines: DataFrame, table_path: str, checkpoint_path: str,
     return writer.start()
 
 
+def _compactions(spark: SparkSession, table_path: str) -> list[Row]:
+    """(last micro-batch, folder) of each compaction, oldest first."""
+    place = f"{table_path.rstrip('/')}/compactions"
+    try:
+        return spark.read.schema(_COMPACTIONS).parquet(place).orderBy("upto").collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
+def _latest_changes(spark: SparkSession, table_path: str) -> DataFrame:
+    """For each group its latest change, with the micro-batch that made it."""
+    lines = spark.createDataFrame([], "source_file string, line_no int, value string")
+    schema = winners(lines).schema.add("batch", LongType())
+    found = spark.read.schema(schema).option("basePath", _changes_path(table_path)).parquet(_changes_path(table_path))
+    done = _compactions(spark, table_path)
+    if done:
+        found = found.where(F.col("batch") > done[-1].upto).unionByName(spark.read.schema(schema).parquet(done[-1].path))
+    data = [c for c in found.columns if c not in GROUP_COLUMNS and c != "batch"]
+    latest = F.max(F.struct("batch", F.struct(*data).alias("row")))
+    return found.groupBy(*GROUP_COLUMNS).agg(latest.alias("last")).select(*GROUP_COLUMNS, "last.batch", *[f"last.row.{c}" for c in data])
+
+
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The deduplicated sales now: for each group, its row from the latest micro-batch that changed it."""
-    changes = spark.read.option("basePath", _changes_path(table_path)).parquet(_changes_path(table_path))
-    data = [c for c in changes.columns if c not in GROUP_COLUMNS and c != "batch"]
-    latest = F.max(F.struct("batch", F.struct(*data).alias("row")))
-    return (changes.groupBy(*GROUP_COLUMNS).agg(latest.alias("last"))
-            .select(*[F.col(f"last.row.{c}").alias(c) for c in data]))
+    return _latest_changes(spark, table_path).drop(*GROUP_COLUMNS, "batch")
+
+
+def compact(spark: SparkSession, table_path: str) -> None:
+    """Fold all changes so far into one table with as many files as its size needs.  Run one compaction at a time."""
+    done = _compactions(spark, table_path)
+    latest = materialize(_latest_changes(spark, table_path))
+    rows, upto = latest.agg(F.count(F.lit(1)), F.max("batch")).first()
+    if not rows or (done and upto <= done[-1].upto):
+        return
+    base = table_path.rstrip("/")
+    path = f"{base}/compacted/{uuid.uuid4().hex}"
+    latest.repartition(rows // ROWS_PER_FILE + 1).write.parquet(path)
+    _written.add(path)
+    spark.createDataFrame([(upto, path)], _COMPACTIONS).coalesce(1).write.mode("append").parquet(f"{base}/compactions")
+    if done:
+        # What the compaction before this one replaced has had no new readers since.
+        replaced = [c.path for c in done[:-1]] + [f"{_changes_path(table_path)}/batch={b}" for b in range(done[-1].upto + 1)]
+        for folder in _written.intersection(replaced):
+            target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+            _written.discard(folder)
 
 
 def line_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
