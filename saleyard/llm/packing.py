@@ -17,8 +17,8 @@ and the text aren't read.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -32,44 +32,47 @@ from saleyard.llm.text import map_columns, read_table, saved, text_or_empty
 SEQUENCE = 2048
 END_TOKEN = 0
 PIECES_PER_PARTITION = 100_000
-CACHED_WORDS = 600_000
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = _PIECE + ", sequence_id long, offset long, open boolean"
 
-_INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_ODD_SPACE = re.compile(r" (?=\s|\Z)|\s ")
+# How a byte-level vocabulary splits text before it merges bytes.
+_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
-class WordTokenizer:
-    """Token ids of texts, cut at single spaces so that each distinct word is encoded once.
+def _byte_signs() -> dict[str, int]:
+    """The sign that stands for each byte in a vocabulary file: itself if it can be seen, else the next one from U+0100 on."""
+    seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in seen]
+    return {**{chr(b): b for b in seen}, **{chr(0x100 + k): b for k, b in enumerate(hidden)}}
 
-    A single space between two other characters always begins a new piece of
-    a byte-level vocabulary, so the words' ids joined are the text's ids.
+
+class FileTokenizer:
+    """Token ids by a byte-level tokenizer file, several times as fast as the library that the file is made for.
+
+    Texts that hold a special token's name go to that library.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            found = json.load(file)
+        self.special = [token["content"] for token in found["added_tokens"]]
+        signs = _byte_signs()
+        ranks = {bytes(map(signs.__getitem__, token)): number for token, number in found["model"]["vocab"].items()
+                 if token not in self.special}
+        self.fast = tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.exact = Tokenizer.from_file(path)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as little-endian 32-bit numbers."""
-        cut = []
-        for text in texts:
-            words = _INNER_SPACE.split(text) if _ODD_SPACE.search(text) else text.split(" ")
-            cut.append([words[0], *[" " + w for w in words[1:]]])
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({w for words in cut for w in words if w not in self.known})
-        for at in range(0, len(new), 50_000):
-            part = new[at:at + 50_000]
-            for word, made in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
+    def encode(self, text: str) -> bytes:
+        """The ids as little-endian 32-bit numbers."""
+        if any(token in text for token in self.special):
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
+_tokenizers: dict[str, FileTokenizer] = {}
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end: int = END_TOKEN) -> DataFrame:
@@ -78,12 +81,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, end:
 
     def pieces(doc_id: pa.Array, text: pa.Array) -> Iterator[dict]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if vocabulary not in _tokenizers:  # a Python worker runs many tasks and keeps what it has encoded
-            _tokenizers[vocabulary] = WordTokenizer(vocabulary)
+        if vocabulary not in _tokenizers:  # a Python worker runs many tasks
+            _tokenizers[vocabulary] = FileTokenizer(vocabulary)
         coder = _tokenizers[vocabulary]
         for first in range(0, len(text), 500):
             rows, out = [], {"piece": [], "start": [], "length": [], "ids_crc32": []}
-            for row, ids in enumerate(coder.encode(text.slice(first, 500).to_pylist()), first):
+            for row, ids in enumerate(map(coder.encode, text.slice(first, 500).to_pylist()), first):
                 ids += last
                 total = len(ids) // 4
                 starts = [0, *range(total % length or length, total, length)]
