@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from saleyard.llm.quality import STOP_WORDS
 from saleyard.llm.text import hash_words, mix, read_table, saved, text_or_empty, version_of
+from saleyard.operators.joins import checked_broadcast
 
 CHAIN = 2
 _PUNCTUATION = b".,;:!?\"'()[]"
@@ -71,7 +72,6 @@ def edited(text: str, following: str) -> str:
 
 _MARKED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
            "near_edited double, near_next double")
-_EDGE = _MARKED + ", part int, first string, last string"
 
 
 def _compare(doc_id: int | None, text: str, mark, following: str, next_mark) -> dict:
@@ -82,54 +82,52 @@ def _compare(doc_id: int | None, text: str, mark, following: str, next_mark) ->
             "near_edited": likeness(mark, new_mark), "near_next": likeness(mark, next_mark)}
 
 
-def _rows(rows: list[dict]) -> pa.RecordBatch:
-    kinds = {"doc_id": pa.int64(), "n_chars": pa.int64(), "near_edited": pa.float64(), "near_next": pa.float64(), "part": pa.int32()}
-    names = [f.split()[0] for f in _EDGE.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], kinds.get(n, pa.string())) for n in names], names=names)
-
-
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each document of a sorted partition with the next.  The last one waits for the next partition."""
-    first = before = part = None
+    """Compare each document with the next.  A closing row is the next document of the last one in its range."""
+    names = [f.split()[0] for f in _MARKED.split(", ")]
+    kinds = {"doc_id": pa.int64(), "n_chars": pa.int64(), "near_edited": pa.float64(), "near_next": pa.float64()}
+    before = None
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             done = []
-            for doc_id, text, part in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
+            for doc_id, text, closing in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
                 mark = signatures(text)
-                if before is None:
-                    first = text
-                else:
+                if before is not None:
                     done.append(_compare(*before, text, mark))
-                before = doc_id, text, mark
-            yield _rows(done)
-    if before is not None:
-        yield _rows([{"doc_id": before[0], "part": part, "first": first, "last": before[1]}])
-
-
-def _last_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [_compare(doc_id, text, signatures(text), following, signatures(following))
-                for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns))]
-        yield _rows(rows).select([f.split()[0] for f in _MARKED.split(", ")])
+                before = None if closing else (doc_id, text, mark)
+            yield pa.RecordBatch.from_arrays([pa.array([r[n] for r in done], kinds.get(n, pa.string())) for n in names], names=names)
 
 
 def compare_neighbours(docs: DataFrame) -> DataFrame:
     """Fingerprint every document, its edited text and how like it they and the next document are.
 
-    The next document is the one with the next smaller id; after the smallest comes the largest.
+    The next document is the one with the next smaller id; after the smallest comes the largest.  Documents are dealt
+    into ranges of ids.  The first text of each range is looked up beforehand and also closes the range before, so the
+    texts move once and each range is judged by itself.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("doc_id").desc_nulls_last(), F.col("version")]
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(F.col("text")).alias("text"),
-                        version_of(F.col("text")).alias("version"))
-    done = saved(texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                 .select("doc_id", "text", F.spark_partition_id()).mapInArrow(_neighbours, _EDGE), "neighbours")
-    # One row a partition: its first and last text.
-    edges, by_part = done.where("part is not null"), Window.orderBy("part")
-    opening = F.first("first").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    last = edges.select("doc_id", "last", F.coalesce(F.lead("first").over(by_part), opening).alias("following"))
-    return done.where("part is null").select(*[f.split()[0] for f in _MARKED.split(", ")]).unionByName(
-        last.mapInArrow(_last_rows, _MARKED))
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))  # a null id comes last
+    ranges = 4 * parts
+    cuts = docs.agg(F.percentile_approx(number, [k / ranges for k in range(1, ranges)], 100 * ranges)).first()[0]
+    if cuts is None:
+        return docs.where("false").select(F.lit(0).cast("long").alias("number")).mapInArrow(lambda batches: iter(()), _MARKED)
+    bounds = np.array(cuts, np.int64)
+
+    @F.pandas_udf("int")
+    def range_of(ids):
+        return type(ids)(len(bounds) - np.searchsorted(bounds, ids.to_numpy(), side="left"))
+
+    numbered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), number.alias("number"), text_or_empty(F.col("text")).alias("text"))
+    # One row a range: its greatest id, then that document's text, and the range before it.
+    greatest = saved(docs.select(number.alias("number")).withColumn("part", range_of("number")).groupBy("part").agg(F.max("number").alias("number")), "ranges")
+    first = saved(numbered.join(checked_broadcast(greatest), "number").groupBy("part").agg(F.min_by("text", version_of(F.col("text"))).alias("text")), "first_texts")
+    in_order = Window.orderBy("part")
+    last_part = F.max("part").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    closing = first.select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("number"), "text",
+                           F.coalesce(F.lag("part").over(in_order), last_part).alias("part"), F.lit(True).alias("closing"))
+    texts = numbered.withColumn("part", range_of("number")).withColumn("closing", F.lit(False)).unionByName(closing)
+    return (texts.repartitionByRange(parts, "part").sortWithinPartitions("part", "closing", F.desc("number"), version_of(F.col("text")))
+            .select("doc_id", "text", "closing").mapInArrow(_neighbours, _MARKED))
 
 
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
