@@ -5,9 +5,10 @@ classes above it.  The pages of one host are merged into one tree that records,
 for each branch, how varied its content is from page to page.  Branches whose
 entropy is low beside that of the host's most varied branch repeat a template
 and are removed.  How a branch is presented counts too: menus, page headers,
-footers, sidebars, notices, adverts, forms and comments go by their tags,
-roles and class names, and what stands in an article is never removed as a
-repetition.
+footers, sidebars, notices, adverts, forms and comments differ from page to page,
+so they go by their tags, roles and class names.  What stands in an article is never
+removed as a repetition, and an article inside a wrapper with such a name stays.  A
+page that consists of one such part only is kept.
 
 Defined cases: null or empty html gives an empty text; unclosed and crossed
 tags are closed where their parent ends; copies of a page count
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -32,8 +34,9 @@ MIN_PAGES = 8  # a branch on fewer pages of its host is not judged by its conten
 LOW = 0.3  # of the entropy of the host's most varied branch
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+)/?>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>""", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
+_LAYOUT = re.compile(r"(?i)(?:has|have|with|without|no|is|show|hide)[-_]")  # "has-sidebar" tells about the page, not of a sidebar
 
 # Tags whose content is never text of the page, and those that hold no content.
 _UNSEEN = frozenset("script style noscript template iframe object svg math canvas audio video textarea select head title".split())
@@ -52,67 +55,111 @@ cookies consent gdpr notice notices notification alert popup modal overlay newsl
 sidebar side menu nav navbar navigation breadcrumb breadcrumbs pagination pager comment comments disqus replies reply respond
 share sharing social related recommended recommendations footer foot masthead toolbar search widget widgets""".split())
 _PAGE_TOP = frozenset("header topbar".split())  # inside an article, a header holds its title
+# Articles inside these are other articles, or by readers.
+_OTHERS = frozenset("""nav footer aside comment comments disqus replies respond related recommended recommendations ad ads advert
+adverts advertisement sponsored promo""".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())  # their id is a link target, named by what they say
 
 
 def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): (m[2] or "").strip("\"'") for m in _ATTRIBUTE.finditer(text)} if text else {}
 
 
-def _is_aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in ("article", "main", "body", "html"):
-        return False
-    names = {n.lower() for key in ("class", "id") for n in _NAME.findall(attributes.get(key, ""))}
-    top = not in_article and (tag in _PAGE_TOP or bool(names & _PAGE_TOP))
+def _purpose(tag: str, attributes: dict[str, str], in_article: bool) -> frozenset[str] | None:
+    """The words that say what a part beside the main text is for; None for the main text."""
+    if tag in ("main", "body", "html") or (tag in _HEADINGS and "hidden" not in attributes):
+        return None
+    words = {n.lower() for key in ("class", "id") for name in attributes.get(key, "").split() if not _LAYOUT.match(name) for n in _NAME.findall(name)}
+    words |= {tag, attributes.get("role", "").lower()}
+    named = words & _ASIDE_NAMES - _ASIDE_TAGS if tag in _INLINE else words & (_ASIDE_NAMES | _ASIDE_TAGS | _ASIDE_ROLES)
     unseen = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return top or unseen or tag in _ASIDE_TAGS or attributes.get("role", "").lower() in _ASIDE_ROLES or bool(names & _ASIDE_NAMES)
+    return frozenset(words) if named or unseen or (not in_article and words & _PAGE_TOP) else None
+
+
+@dataclass
+class _Part:
+    """An open element: its branch, whether it is in an article, how many parts beside the main text it is in, and
+    whether any of these holds other articles."""
+
+    tag: str
+    branch: str = ""
+    in_article: bool = False
+    aside: int = 0
+    others: bool = False
+
+
+def _closed_by(stack: list[_Part], tag: str, closing: bool) -> int:
+    """Where the stack is cut by a tag that closes open elements: its own, or those that can't hold it."""
+    for at in range(len(stack) - 1, 0, -1):
+        open_tag = stack[at].tag
+        if open_tag == tag and (closing or tag in _TEXT_BLOCKS):
+            return at
+        if open_tag == "p" and not closing and tag not in _INLINE:
+            return at
+        if open_tag not in _INLINE and open_tag not in _TEXT_BLOCKS and (not closing or tag in _INLINE or tag in _TEXT_BLOCKS):
+            break
+    return len(stack)
 
 
-def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
-    """(branch, whether it is in an article, text) of every block that isn't aside by its presentation."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, branch, in article, aside
-    parts: list[str] = []
-    at, end = 0, len(html)
+def all_blocks(html: str) -> Iterator[tuple[_Part, str]]:
+    """Every block of text with the part of the page that it stands in."""
+    stack, parts, at, end = [_Part("")], [], 0, len(html)
 
-    def block() -> Iterator[tuple[str, bool, str]]:
+    def block() -> Iterator[tuple[_Part, str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield stack[-1][1], stack[-1][2], text
+            yield stack[-1], text
 
     while at < end:
         found = _TAG.search(html, at)
-        if not stack[-1][3]:
-            parts.append(html[at:found.start() if found else end])
+        parts.append(html[at:found.start() if found else end])
         if not found:
             break
         at = found.end()
         tag = (found[2] or found[5] or "").lower()
         if not tag:
             continue
-        closing, text = found[1] or found[4], found[3] or found[6] or ""
+        closing, text = bool(found[1] or found[4]), found[3] or found[6] or ""
         if tag in _UNSEEN:
             if not closing and not text.endswith("/"):
                 close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
                 at = close.end() if close else (end if tag in ("script", "style") else at)
             continue
-        attributes = _attributes(text) if not closing else {}
-        aside = not closing and _is_aside(tag, attributes, stack[-1][2])
-        if tag in _INLINE and not aside and not (closing and any(s[0] == tag for s in stack)):
-            continue
-        yield from block()
-        if tag in _EMPTY:
+        attributes = {} if closing else _attributes(text)
+        above = stack[-1]
+        words = None if closing else _purpose(tag, attributes, above.in_article)
+        inline = tag in _INLINE
+        if inline and words is None and not any(p.tag in _INLINE for p in stack[1:]):
+            continue  # most inline tags change nothing
+        cut = _closed_by(stack, tag, closing) if closing or not inline else len(stack)
+        if not inline or words is not None or (closing and cut < len(stack)):
+            yield from block()
+        if cut < len(stack):
+            del stack[cut:]
+            above = stack[-1]
+        if closing or tag in _EMPTY:
             continue
-        if closing:
-            open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if open_at:
-                del stack[open_at:]
-        elif aside or tag not in _TEXT_BLOCKS:
-            label = tag + "".join("." + n for n in sorted(_NAME.findall(attributes.get("class", "")))[:4])
-            _, branch, inside, was_aside = stack[-1]
-            stack.append((tag, f"{branch}>{label}", inside or tag in ("article", "main"), aside or was_aside))
+        article = tag in ("article", "main")
+        part = _Part(tag, above.branch, above.in_article or article, above.aside, above.others)
+        if not inline and tag not in _TEXT_BLOCKS:
+            part.branch += ">" + tag + "".join("." + n for n in sorted(_NAME.findall(attributes.get("class", "")))[:4])
+        if words is not None:
+            part.aside, part.others = above.aside + 1, above.others or bool(words & _OTHERS)
+        elif article and not above.others:
+            part.aside = 0
+        if inline or words is not None or tag not in _TEXT_BLOCKS:
+            stack.append(part)
     yield from block()
 
 
+def blocks(html: str) -> list[tuple[str, bool, str]]:
+    """(branch, whether it is in an article, text) of every block that isn't beside the main text."""
+    found = list(all_blocks(html))
+    level = min((part.aside for part, _ in found if not part.others), default=0)  # 0, unless a wrapper has such a name
+    return [(part.branch, part.in_article, text) for part, text in found if part.aside == level and not part.others]
+
+
 def _digest(texts: Iterable[str]) -> int:
     return xxhash.xxh3_64_intdigest("\n".join(texts).encode("utf-8", "replace")) - 2**63
 
