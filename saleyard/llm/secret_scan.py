@@ -4,13 +4,16 @@ Three patterns find labelled credentials: values assigned to a secret-like
 name, access keys and long hexadecimal strings.  Their formats (letters,
 digits and marks, not the characters themselves) train a probabilistic
 automaton: a prefix tree whose states are merged where their futures are
-statistically alike.  A second automaton learns from ordinary long strings.
-Every string of at least ``LONG`` credential characters is then scored by
-both; what looks more like a credential by ``MARGIN`` a character is reported
-with the kind ``format``.
+statistically alike.  Ordinary writing is modelled by the words of all texts that are
+too short to be judged, so no candidate teaches the model that it is judged by.
 
-The automata are fitted on at most ``SAMPLE`` distinct formats each, those with
-the smallest hashes.  Everything else covers all documents.
+Every string of at least ``LONG`` credential characters is a candidate.  It is
+reported with the kind ``format`` if it is likelier as a credential, by more than
+candidates outnumber labelled credentials, and at least half as clearly so, a
+character, as nearly all labelled credentials that the automaton hasn't seen.
+
+The automaton is fitted on at most ``SAMPLE`` distinct formats of labelled
+credentials, those with the smallest hashes.  Everything else covers all documents.
 
 Defined cases: a null or empty text has no secrets; repeated rows get the same
 spans; without any labelled credential only the patterns apply.
@@ -19,8 +22,9 @@ spans; without any labelled credential only the patterns apply.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import log, sqrt
 
 import pyarrow as pa
@@ -30,8 +34,10 @@ from pyspark.sql import functions as F
 from saleyard.llm.text import map_columns, read_table, saved, text_or_empty
 
 SAMPLE = 5_000
-LONG = 16
-MARGIN = 0.4  # nats
+LONG = 12
+MISSED = 0.05  # of the labelled credentials held out, those that look least like one, don't count for the cut-off
+SHARE = 0.5  # of the others' least gain is asked for, as unlabelled credentials may have other formats
+UNSEEN = 0.1  # chance that a credential goes on in a way its automaton state has never seen
 KINDS = ("assign", "access", "hex")
 
 # Names before an assigned secret, in either case; then the value.
@@ -44,6 +50,7 @@ _MARKS = b"+/_.=-"
 _HEX_ONLY = bytes(ord("h") if chr(c) in "0123456789abcdef" else ord(" ") for c in range(256))
 _FORMAT = bytes(ord("a") if 97 <= c <= 122 else ord("A") if 65 <= c <= 90 else ord("0") if 48 <= c <= 57
                 else c if c in _MARKS else ord(" ") for c in range(256))
+_NO_MARKS = bytes(ord(" ") if c in _MARKS else c for c in range(256))
 _RUN = re.compile(rb"[^ ]{%d,}" % LONG)
 
 Span = tuple[str, int, int]
@@ -140,34 +147,96 @@ class Automaton:
                     self.next[into][sign] = self.next[state][sign]
 
     def likelihood(self, string: bytes) -> float:
-        """Mean log probability per sign; what a state has never seen gets half an occurrence."""
-        state, out, signs = 0, 0.0, len(_MARKS) + 4
+        """Log probability of the string."""
+        state, out = 0, 0.0
         for sign in string:
-            out += log((self.times[state].get(sign, 0) + 0.5) / (self.total(state) + 0.5 * signs))
+            out += self._chance(self.times[state].get(sign, 0), state)
             state = self.next[state].get(sign, 0)
-        return (out + log((self.ends[state] + 0.5) / (self.total(state) + 0.5 * signs))) / (len(string) + 1)
+        return out + self._chance(self.ends[state], state)
+
+    def _chance(self, times: int, state: int) -> float:
+        return log((1 - UNSEEN) * times / max(1, self.total(state)) + UNSEEN / (len(_MARKS) + 4))
+
+
+class Writing:
+    """Ordinary strings: words of letters and digits, each sign by the two before it, joined by marks."""
+
+    def __init__(self, words: dict[bytes, int]):
+        self.times: Counter[bytes] = Counter()  # of signs after contexts of up to two signs
+        self.total: Counter[bytes] = Counter()  # of contexts
+        for word, n in words.items():
+            padded = b"  " + word + b" "
+            for at in range(2, len(padded)):
+                for back in range(3):
+                    self.times[padded[at - back:at + 1]] += n
+                    self.total[padded[at - back:at]] += n
+
+    def _chance(self, context: bytes, sign: bytes) -> float:
+        """A context seen rarely tells less than the shorter one."""
+        shorter = self._chance(context[1:], sign) if context else 1 / 4
+        return (self.times[context + sign] + shorter) / (self.total[context] + 1)
+
+    def likelihood(self, string: bytes) -> float:
+        """Log probability of the string."""
+        out = 0.0
+        for word in string.translate(_NO_MARKS).split():
+            padded = b"  " + word + b" "
+            out += sum(log(self._chance(padded[at - 2:at], padded[at:at + 1])) for at in range(2, len(padded)))
+        return out - log(len(_MARKS)) * sum(sign in _MARKS for sign in string)
+
+
+@dataclass
+class Formats:
+    """What tells credentials from ordinary strings; ``cut_off`` is a sign, ``odds`` for a whole string."""
+
+    credentials: Automaton
+    writing: Writing
+    odds: float
+    cut_off: float = 0.0
+
+    def gain(self, string: bytes) -> float:
+        """How much likelier the string is as a credential, in nats."""
+        return self.credentials.likelihood(string) - self.writing.likelihood(string)
+
+    def like_secret(self, string: bytes) -> bool:
+        gain = self.gain(string)
+        return gain > self.odds and gain >= self.cut_off * len(string)
 
 
 def _formats(text: pa.Array) -> Iterator[dict]:
-    """The distinct formats in a batch: of labelled credentials, and of other long strings."""
-    labelled, other = set(), set()
+    """How often formats occur in a batch: of labelled credentials, of words too short to judge, and candidates (as empty)."""
+    labelled, words, candidates = Counter(), Counter(), 0
     for body in text.to_pylist():
         secrets = known_secrets(body)
         labelled.update(format_of(value) for _, value in secrets)
         signs = bytearray(format_of(body))
         for (_, start, end), _ in secrets:
             signs[start:end] = b" " * (end - start)
-        other.update(bytes(x) for x in signs.split(b" ") if len(x) >= LONG)
-    yield {"secret": [True] * len(labelled) + [False] * len(other), "format": [*labelled, *other]}
-
-
-def learn_formats(docs: DataFrame) -> tuple[Automaton, Automaton] | None:
-    """Automata of credentials and of ordinary long strings; None where no document has a known secret."""
-    formats = saved(map_columns(docs.select(text_or_empty(F.col("text"))), "secret boolean, format binary", _formats)
-                    .distinct(), "formats")
-    secret, other = ([bytes(r[0]) for r in formats.where(F.col("secret") == kind).select("format")
-                      .orderBy(F.xxhash64("format"), "format").limit(SAMPLE).collect()] for kind in (True, False))
-    return (Automaton(secret), Automaton(other)) if secret else None
+        candidates += sum(1 for _ in _RUN.finditer(signs))
+        words.update(bytes(signs).translate(_NO_MARKS).split())
+    words = {word: n for word, n in words.items() if len(word) < LONG}
+    yield {"secret": [True] * len(labelled) + [False] * (len(words) + 1), "format": [*labelled, *words, b""],
+           "n": [*labelled.values(), *words.values(), candidates]}
+
+
+def learn_formats(docs: DataFrame) -> Formats | None:
+    """Learn both models; None where no document has a known secret.
+
+    Words have three signs and are short, so however large the corpus, their formats are few.
+    """
+    formats = saved(map_columns(docs.select(text_or_empty(F.col("text"))), "secret boolean, format binary, n long", _formats)
+                    .groupBy("secret", "format").agg(F.sum("n").alias("n")), "formats")
+    labelled = [bytes(r.format) for r in formats.where("secret").orderBy(F.xxhash64("format"), "format").limit(SAMPLE).collect()]
+    if not labelled:
+        return None
+    words = {bytes(r.format): r.n for r in formats.where("not secret").collect()}
+    candidates, known = words.pop(b""), formats.where("secret").agg(F.sum("n")).first()[0]
+    held_out, learned = (labelled[::5], [x for k, x in enumerate(labelled) if k % 5]) if len(labelled) >= 10 else ([], labelled)
+    found = Formats(Automaton(learned), Writing(words), log(max(1, candidates / known)))
+    gains = sorted(found.gain(x) / len(x) for x in held_out)
+    if gains:
+        found.cut_off = max(0.0, SHARE * gains[int(MISSED * len(gains))])
+    return found
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -181,8 +250,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
         def like_secret(string: bytes) -> bool:
             if string not in judged:
-                secret, other = models.value
-                judged[string] = secret.likelihood(string) - other.likelihood(string) >= MARGIN
+                judged[string] = models.value.like_secret(string)
             return judged[string]
 
         known, spans = [], []
