@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saleyard.functions import display_name
 from saleyard.operators import geocode as geo
 from saleyard.operators.aliases import apply_aliases
+from saleyard.operators.parse import positional_fields, sale_record_filter
 from saleyard.plans.clean import clean_sales, publish
 from saleyard.plans.inputs import SalesInputs
 from saleyard.session import run_folder
@@ -26,9 +28,11 @@ def places(inp: SalesInputs) -> DataFrame:
     """Every (locality, postcode) that a sale line may end up with after aliases, each once.
 
     It comes from the lines before they are deduplicated, so sales can be geocoded by it
-    in the pass that writes them, instead of being stored first to list their places.
+    in the pass that writes them, instead of being stored first to list their places.  Each
+    spelling is normalised once, not each line.
     """
-    return apply_aliases(inp.parsed().select("locality", "postcode").distinct(), inp.aliases).distinct()
+    spellings = positional_fields(sale_record_filter(inp.all_lines())).select("locality", "postcode").distinct()
+    return apply_aliases(spellings.withColumn("locality", display_name("locality")), inp.aliases).distinct()
 
 
 def cascade(inp: SalesInputs) -> DataFrame:
