@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from saleyard.llm.common_keys import join_counted
 from saleyard.llm.text import (hash_phrases, hash_words, id_or_last, map_columns, mix, read_table, saved, text_or_empty,
                                version_of)
 
@@ -81,14 +82,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select(id_or_last(F.col("doc_id")).alias("doc"), version_of(F.col("text")).alias("version"),
                         text_or_empty(F.col("text")).alias("text"))
     blocks = saved(map_columns(texts, _BLOCK, _blocks), "blocks")
-    shared = blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("block").alias("a"), F.max("block").alias("b"))
-    met = saved(blocks.join(shared.where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("alike")), "anchor"),
-                "met_blocks")
+    shared = saved(blocks.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("block") == F.max("block")).alias("alike"))
+                   .where("n > 1"), "shared_anchors")
+    met = saved(join_counted(blocks, shared, ["anchor"]).drop("n"), "met_blocks")
 
     reference = saved(met.where("not alike").groupBy("anchor", "block").agg(
         F.count(F.lit(1)).alias("held"), F.min(F.struct("doc", "version", "start", "windows")).alias("one")), "reference")
-    again = reference.where("held > 1").select("anchor", "block")
-    factors = met.where("alike").unionByName(met.where("not alike").join(again, ["anchor", "block"]))
+    again = reference.where("held > 1").select("anchor", "block", F.col("held").alias("n"))
+    factors = met.where("alike").unionByName(join_counted(met.where("not alike"), again, ["anchor", "block"]).drop("n"))
 
     # A document may stand for many reference blocks, but for no more than it has words.
     listed = reference.select("one.*", "held").groupBy("doc", "version").agg(
