@@ -7,7 +7,9 @@ word in eight, chosen by its hash, is an anchor as well, so that a text without
 common words has signatures too.
 
 A fingerprint is the whole set of a text's signatures, and likeness is the
-Jaccard similarity of two such sets.
+Jaccard similarity of two such sets.  ``compare_neighbours`` compares each
+document with an edited copy and with the next one; ``similar_fingerprints``
+finds all pairs above a likeness.
 
 Defined cases: a text too short for a signature is one signature by itself; a
 null text is an empty one; rows that repeat an id are ordered by their text's
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saleyard.llm.common_keys import join_counted
 from saleyard.llm.quality import STOP_WORDS
-from saleyard.llm.text import hash_words, mix, read_table, saved, text_or_empty, version_of
+from saleyard.llm.text import hash_words, map_columns, mix, read_table, saved, text_or_empty, version_of
 from saleyard.operators.joins import checked_broadcast
 
 CHAIN = 2
@@ -130,6 +134,52 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text", "closing").mapInArrow(_neighbours, _MARKED))
 
 
+def _sets(doc_id: pa.Array, text: pa.Array) -> Iterator[dict]:
+    for first in range(0, len(text), 500):
+        marks = [signatures(t) for t in text.slice(first, 500).to_pylist()]
+        yield {"doc_id": doc_id.slice(first, 500), "class_id": [xxhash.xxh3_128_hexdigest(m.tobytes()) for m in marks],
+               "n_signatures": [len(m) for m in marks], "signatures": [m.view(np.int32) for m in marks]}
+
+
+def fingerprint_classes(docs: DataFrame) -> DataFrame:
+    """Every document's signatures and the id of its class: documents with equal signatures share one."""
+    return map_columns(docs.select(F.col("doc_id").cast("long"), text_or_empty(F.col("text"))),
+                       "doc_id long, class_id string, n_signatures int, signatures array<int>", _sets)
+
+
+def similar_fingerprints(documents: DataFrame, least: float = 0.75) -> DataFrame:
+    """``class_id``, ``similar_id`` and ``likeness`` of all pairs of classes that are at least ``least`` alike.
+
+    ``documents`` is a stored result of ``fingerprint_classes`` and says which documents a class holds, so copies aren't
+    paired with one another.  Classes are partitioned by the number of their signatures, so that similar ones lie in
+    the same partition or the next.  There they meet by their rarest signatures only: two sets that are alike enough
+    share one of those.  Pairs whose remaining signatures can't suffice are dropped before the sets are compared.
+    """
+    classes = saved(documents.select("class_id", "n_signatures", "signatures").dropDuplicates(["class_id"]), "classes")
+    listed = classes.select("class_id", "n_signatures", F.explode("signatures").alias("signature"))
+    # A signature of one class alone leads to no other; it only counts as one of the rarest.
+    counts = saved(listed.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "signature_counts")
+    by_rarity = Window.partitionBy("class_id").orderBy("n", "signature")
+    behind = F.count(F.lit(1)).over(Window.partitionBy("class_id")) - F.row_number().over(by_rarity)
+    needed = F.ceil(F.col("n_signatures") * least - 1e-9)
+    rarest = saved(join_counted(listed, counts, ["signature"]).withColumn("behind", behind).where(F.col("behind") + 1 >= needed)
+                   .select("class_id", "signature", F.col("n_signatures").alias("size"), "behind",
+                           F.floor(F.log("n_signatures") / (-1.0001 * math.log(least))).alias("part")), "rarest_signatures")
+
+    larger = rarest.select("signature", F.col("class_id").alias("similar_id"), F.col("size").alias("similar_size"),
+                           F.col("behind").alias("similar_behind"), F.explode(F.array("part", F.col("part") - 1)).alias("part"))
+    shared = (F.col("size") + F.col("similar_size")) * (least / (1 + least)) - 1e-9
+    pairs = rarest.join(larger, ["signature", "part"]).where(
+        (F.struct("size", "class_id") < F.struct(F.col("similar_size").alias("size"), F.col("similar_id").alias("class_id")))
+        & (F.col("size") >= F.col("similar_size") * least - 1e-9)
+        & (1 + F.least("behind", "similar_behind") >= shared)).select("class_id", "similar_id").distinct()
+    both = F.size(F.array_intersect("signatures", "others"))
+    others = classes.select(F.col("class_id").alias("similar_id"), F.col("signatures").alias("others"))
+    return (pairs.join(classes, "class_id").join(others, "similar_id")
+            .select("class_id", "similar_id", (both / (F.size("signatures") + F.size("others") - both)).alias("likeness"))
+            .where(F.col("likeness") >= least))
+
+
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint beside those of an edited copy and of the next document."""
     return compare_neighbours(read_table(spark, folder, "documents"))
