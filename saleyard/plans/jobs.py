@@ -10,6 +10,8 @@ back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -451,7 +453,7 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """
     from saleyard.streaming.incremental import StagingStore
     inp = _inputs(spark, folder)
-    store = StagingStore(spark, run_folder(spark, "incremental_staging"))
+    store = StagingStore(spark, run_folder(spark, "incremental_staging"), lookback=dt.timedelta(days=31))
     store.catch_up(inp.lines, inp.archives)
     return store.staged().select(*KEY, "property_id", "dealing_number", "purchase_price", "contract_date")
 

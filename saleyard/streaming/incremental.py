@@ -15,6 +15,11 @@ A run stopped before its commit leaves a batch that no ledger entry names:
 readers ignore it and the next run processes those inputs again, so no line
 is lost and none is stored twice.  Nothing is ever rewritten or deleted.
 
+Units are taken up in the order they were received.  So a store with a
+``lookback`` lists only what was received since its newest committed unit, less
+that time, and old lines are not read again.  The time must cover how late a
+file can land after its ``received_at``.  Without it every run lists all inputs.
+
 Readers see the committed batches with the archive rule applied: for each
 member name in ``members`` only the copy from the archive whose name sorts last counts,
 so a re-delivered week replaces what it supersedes whenever it arrives.
@@ -22,6 +27,7 @@ so a re-delivered week replaces what it supersedes whenever it arrives.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass
@@ -72,12 +78,21 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
+def _received_since(inputs: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    """The rows received at ``mark`` or later, or at no known time; the scan skips what is older."""
+    if mark is None:
+        return inputs
+    received = F.col("received_at")
+    return inputs.where((received >= F.lit(mark).cast(inputs.schema["received_at"].dataType)) | received.isNull())
+
+
 class StagingStore:
     """An append-only staging store with a commit ledger (see the module notes)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, lookback: dt.timedelta | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.lookback = lookback
 
     @property
     def ledger_path(self) -> str:
@@ -94,6 +109,8 @@ class StagingStore:
 
     def pending(self, lines: DataFrame, archives: DataFrame, until=None, max_units: int | None = None) -> DataFrame:
         """Files and archives received up to ``until`` that no committed batch covers, oldest first."""
+        if self.lookback is not None and (newest := self.ledger().agg(F.max("received_at")).first()[0]):
+            lines, archives = (_received_since(inputs, newest - self.lookback) for inputs in (lines, archives))
         files = lines.groupBy(F.col("source_file").alias("name")).agg(F.min("received_at").alias("received_at"))
         units = (files.select(F.lit(KIND_FILE).alias("kind"), "name", "received_at")
                  .unionByName(archives.select(F.lit(KIND_ARCHIVE).alias("kind"),
@@ -115,9 +132,11 @@ class StagingStore:
         batch_id = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         checkpoint_dir(self.spark)
         todo = self.pending(lines, archives, until, max_units).checkpoint(eager=True)
-        n = todo.count()
+        n, oldest, undated = todo.agg(F.count(F.lit(1)), F.min("received_at"), F.count_if(F.col("received_at").isNull())).first()
         if n == 0:
             return RunResult(None, 0, False)
+        if not undated:
+            lines, archives = (_received_since(inputs, oldest) for inputs in (lines, archives))
         files = todo.where(F.col("kind") == KIND_FILE).select(F.col("name").alias("source_file"))
         packs = todo.where(F.col("kind") == KIND_ARCHIVE).select(F.col("name").alias("archive_name"))
         plain = (lines.join(files, "source_file", "left_semi")

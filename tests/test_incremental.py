@@ -61,3 +61,19 @@ def test_batches_stops_and_redelivery(spark, scratch):
     before = rows(store.staged())
     assert store.run(lines, archives).units == 0
     assert rows(store.staged()) == before
+
+
+def test_old_lines_are_not_listed_again(spark, scratch):
+    lines, archives = inputs(spark)
+    lines.write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    store = StagingStore(spark, f"{scratch}/store", lookback=dt.timedelta(days=8))
+    assert store.run(lines, archives, until=dt.datetime(2024, 1, 9)).units == 2
+    late = [(name, 1, "Z;1", when) for name, when in (("late.DAT", dt.datetime(2024, 1, 2)), ("old.DAT", dt.datetime(2023, 12, 1)))]
+    more = lines.unionByName(spark.createDataFrame(late, LINES_SCHEMA))
+    assert {r.name for r in store.pending(more, archives).collect()} == {
+        "late.DAT", "f3.DAT", "weekly_20240122_000.zip", "weekly_20240122_000_r2.zip"}
+    plan = store.pending(lines, archives)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(received_at,2023-12-31T00:00" in plan
+    assert store.catch_up(lines, archives, max_units=1) == 3
+    assert rows(store.staged()) == rows(parse_sales(sale_line_scan(lines.drop("received_at"), archives)))
