@@ -6,6 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from test_incremental import ARCHIVE_SCHEMA, LINES_SCHEMA, rows, zipped
 
 from saleyard.operators.aliases import ConflictingAliasError, alias_lookup
@@ -53,9 +54,10 @@ def test_type_checks_name_all_rules_without_sale_lines(spark, scratch):
 
 
 def test_the_second_run_replaces_the_first(spark, scratch):
+    table = Path(scratch).name  # a new name, as the shared folder keeps what earlier sessions published
     for n in (1, 2):
         spark.range(n).write.parquet(f"{scratch}/{n}")
-        registry.record(spark, "replaced", f"{scratch}/{n}", {"rows": n})
-    assert registry.current(spark, "replaced").count() == 2
-    reports = registry.published(spark).where("table = 'replaced'").collect()
+        registry.record(spark, table, f"{scratch}/{n}", {"rows": n})
+    assert registry.current(spark, table).count() == 2
+    reports = registry.published(spark).where(F.col("table") == table).collect()
     assert sorted(r.report["rows"] for r in reports) == [1.0, 2.0]
