@@ -84,6 +84,13 @@ def test_regions(spark):
                    "Sydney Metropolitan", "Unknown", "Illawarra"]
 
 
+def test_region_reads_the_postcode_once(spark):
+    regions = spark.createDataFrame([("2000",)], "p string").repartition(1).select(classify_region("p").alias("region"))
+    plan = regions._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1
+    assert regions.first().region == "Sydney Metropolitan"
+
+
 def test_quarantine_reasons(spark):
     good = ";".join(["B"] + ["x"] * 23)
     lines = spark.createDataFrame(
