@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from saleyard.operators.dedupe import (
-    dedupe_by_composite, dedupe_by_dealing, dedupe_global, dedupe_per_row,
+    dedupe_by_composite, dedupe_by_dealing, dedupe_global, dedupe_per_row, keep_first,
 )
 from saleyard.plans.inputs import SalesInputs
 
@@ -66,3 +67,11 @@ def test_idempotent_and_partition_independent(parsed):
     once = dedupe_per_row(parsed)
     assert keys_of(dedupe_per_row(once)) == keys_of(once)
     assert keys_of(dedupe_per_row(parsed.repartition(3))) == keys_of(dedupe_per_row(parsed.repartition(11)))
+
+
+def test_rows_are_sorted_by_one_number_first(spark):
+    rows = [("a", 1, None, 0.0), ("b", 1, None, -0.0), ("c", 1, "AT1", 5.0), ("d", 1, "AT1", 4.0), ("e", 1, None, float("nan"))]
+    sales = spark.createDataFrame(rows, "source_file string, line_no int, dealing_number string, price double").repartition(2)
+    kept = keep_first(sales, [F.col("dealing_number"), F.col("price") * 0], [F.col("price"), F.col("source_file")])
+    assert "xxhash64(" in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r.source_file for r in kept.collect()) == ["a", "d", "e"]
