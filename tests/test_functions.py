@@ -115,3 +115,17 @@ def test_keys_are_idempotent_and_ignore_case_and_spacing(spark, values):
     for r in rows:
         assert r.t == r.tt and r.k == r.kk and r.k == r.ku
         assert len(r.p) >= 4
+
+
+def test_each_name_is_put_in_title_case_once(spark):
+    from saleyard.operators.parse import parse_sales
+    lines = spark.createDataFrame([("w.DAT", 1, "B;1")], "source_file string, line_no int, value string").repartition(1)
+    plan = parse_sales(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("\ue000 $1") == 2  # the street and the locality
+
+
+def test_white_space_is_stripped_as_a_pattern_would(spark):
+    from saleyard.functions import strip_ws
+    chars = [chr(c) for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    texts = spark.createDataFrame([(f"{c} a{c}b {c}",) for c in chars], "s string")
+    assert texts.where(strip_ws("s") != F.regexp_replace("s", r"(?U)^\s+|\s+\z", "")).count() == 0
