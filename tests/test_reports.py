@@ -206,6 +206,13 @@ def test_score_matches_definition_and_pruning_keeps_high_scores(spark):
             assert pruned[(a, b)] <= want + 1e-9, (a, b)
 
 
+def test_names_are_split_once_per_pair(spark):
+    df = spark.createDataFrame(name_pairs(), "a string, b string")
+    close_ones = score_pairs(df, "a", "b", min_score=90).where("score >= 90")
+    plan = close_ones._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2  # one for each side
+
+
 # Alias suggestions -----------------------------------------------------------------------
 
 @pytest.fixture(scope="module")
