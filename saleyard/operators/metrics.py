@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from saleyard.functions import postcode_key
 from saleyard.operators.joins import checked_broadcast
-from saleyard.operators.ranking import exact_medians
+from saleyard.operators.ranking import counted_medians, value_counts
 from saleyard.session import materialize
 
 DEFAULT_DIMS = ("region", "month")
-ROW_KEY = ("source_file", "line_no")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, dims: Sequence[str]) -> DataFrame:
@@ -30,28 +29,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, dims: Sequence[str]) -> Da
 def sales_metrics(clean: DataFrame, dims: Sequence[str] = DEFAULT_DIMS) -> DataFrame:
     """Sale count, exact median and mean price and unit price per slice.
 
-    A null dimension value is its own group.  Means use one aggregate with
-    map-side combining; the medians are exact and computed by distributed
-    ranking, so no slice is gathered into one task however large it is.
+    A null dimension value is its own group.  Prices repeat, so all figures come
+    from the distinct values of each slice and their counts, which are combined
+    in each task first.  The medians are exact, and no slice is gathered into one
+    task however large it is.
     """
     dims = list(dims)
-    # Counts and medians both read these narrow rows; checkpointing them
-    # keeps the dedupe behind the clean sales from running twice.
-    base = materialize(clean.select(*dims, "purchase_price", "price_per_sqm", *ROW_KEY))
-    counts = base.groupBy(*dims).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.avg("purchase_price").alias("mean_price"),
-        F.avg("price_per_sqm").alias("mean_ppsqm"))
-    # Both medians come from one ranking: each sale contributes a price row
-    # and a unit-price row, told apart by a metric column in the group key.
-    stacked = base.select(*dims, *ROW_KEY, F.explode(F.array(
+    # Each sale contributes a price row and a unit-price row, told apart by a metric column.
+    stacked = clean.select(*dims, F.explode(F.array(
         F.struct(F.lit("price").alias("metric"), F.col("purchase_price").alias("v")),
         F.struct(F.lit("ppsqm").alias("metric"), F.col("price_per_sqm").alias("v")))).alias("m")
-    ).select(*dims, *ROW_KEY, "m.metric", "m.v")
-    medians = (exact_medians(stacked, [*dims, "metric"], "v", ROW_KEY, "median")
-               .groupBy(*dims).agg(
-                   F.max(F.when(F.col("metric") == "price", F.col("median"))).alias("median_price"),
-                   F.max(F.when(F.col("metric") == "ppsqm", F.col("median"))).alias("median_ppsqm")))
+    ).select(*dims, "m.metric", "m.v")
+    counted = value_counts(stacked, [*dims, "metric"], "v")
+
+    def of(metric: str, value: Column) -> Column:
+        return F.when(F.col("metric") == metric, value)
+
+    def mean(metric: str) -> Column:
+        return F.sum(of(metric, F.col("v") * F.col("n"))) / F.sum(of(metric, F.when(F.col("v").isNotNull(), F.col("n"))))
+
+    counts = counted.groupBy(*dims).agg(
+        F.sum(of("price", F.col("n"))).alias("sales"), mean("price").alias("mean_price"), mean("ppsqm").alias("mean_ppsqm"))
+    medians = counted_medians(counted, [*dims, "metric"], "v").groupBy(*dims).agg(
+        F.max(of("price", F.col("median"))).alias("median_price"), F.max(of("ppsqm", F.col("median"))).alias("median_ppsqm"))
     out = null_safe_join(counts, medians, dims)
     return out.select(*dims, "sales", "median_price", "mean_price", "median_ppsqm", "mean_ppsqm")
 
@@ -93,8 +93,8 @@ def sales_metrics_by_slice(clean: DataFrame, slices: Sequence[str] = SLICES) ->
     """
     pick = F.explode(F.array(*[
         F.struct(F.lit(s).alias("slice"), F.col(s).cast("string").alias("value")) for s in slices]))
-    stacked = (clean.select(*ROW_KEY, "purchase_price", "price_per_sqm", pick.alias("s"))
-               .select("s.slice", "s.value", "purchase_price", "price_per_sqm", *ROW_KEY))
+    stacked = (clean.select("purchase_price", "price_per_sqm", pick.alias("s"))
+               .select("s.slice", "s.value", "purchase_price", "price_per_sqm"))
     return sales_metrics(stacked, ("slice", "value"))
 
 

@@ -76,3 +76,36 @@ def exact_medians(df: DataFrame, group_cols: Sequence[str], value_col: str,
     # Two rows a group at most: while that is small, the ranking itself needn't move again.
     picked = ranked.select("_rank", value_col).join(checked_broadcast(wanted), "_rank")
     return picked.groupBy(*group_cols).agg(F.avg(value_col).alias(out_col))
+
+
+def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Each group's distinct values with their number of rows ``n``, nulls included, stored in order.
+
+    ``part`` numbers the ordered partitions; ``counted_medians`` needs it.
+    """
+    keys = [*group_cols, value_col]
+    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(counted.repartitionByRange(partitions, *keys).withColumn("part", F.spark_partition_id()))
+
+
+def counted_medians(counts: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """The medians of ``exact_medians`` from stored ``value_counts``.
+
+    The rows per partition tell which one or two partitions hold the middle of a
+    group.  Only the group's values in those are ranked, so a hot group stays spread.
+    """
+    rows = counts.where(F.col(value_col).isNotNull()).select(
+        F.struct(*group_cols).alias("_group"), F.col(value_col).alias("_value"), "n", "part")
+    group = Window.partitionBy("_group")
+    middle = (rows.groupBy("_group", "part").agg(F.sum("n").alias("_rows"))
+              .withColumn("_end", F.sum("_rows").over(group.orderBy("part")))
+              .withColumn("_all", F.sum("_rows").over(group))
+              .select("_group", "part", (F.col("_end") - F.col("_rows")).alias("_before"), "_end",
+                      F.floor((F.col("_all") - 1) / 2).alias("_low"), F.floor(F.col("_all") / 2).alias("_high"))
+              .where("_before <= _high AND _end > _low").withColumn("_before", F.min("_before").over(group)))
+    so_far = group.orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (rows.join(checked_broadcast(materialize(middle)), ["_group", "part"])
+              .withColumn("_last", F.col("_before") + F.sum("n").over(so_far)))
+    return (ranked.where("_last > _low AND _last - n <= _high")
+            .groupBy("_group").agg(F.avg("_value").alias(out_col)).select("_group.*", out_col))

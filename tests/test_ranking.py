@@ -9,7 +9,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from saleyard.operators.ranking import distributed_rank, exact_medians
+from saleyard.operators.ranking import counted_medians, distributed_rank, exact_medians, value_counts
 
 
 def sample_rows(n=3000, seed=7):
@@ -41,6 +41,15 @@ def test_exact_medians_match_pandas(spark):
     assert got == exp
 
 
+def test_medians_come_from_distinct_values(spark):
+    rows = [*sample_rows(), *((g, "even", float(v), "f", v) for g in ("hot", None) for v in range(1000))]
+    df = spark.createDataFrame(rows, "g string, m string, v double, source_file string, line_no int")
+    counts = value_counts(df, ["g", "m"], "v")
+    assert counts.count() == len({r[:3] for r in rows})
+    expected = exact_medians(df, ["g", "m"], "v", ["source_file", "line_no"])
+    assert set(map(tuple, counted_medians(counts, ["g", "m"], "v").collect())) == set(map(tuple, expected.collect()))
+
+
 def test_checked_broadcast_bounds_rows_and_bytes(spark):
     from saleyard.operators.joins import checked_broadcast
 
